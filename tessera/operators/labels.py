@@ -17,6 +17,7 @@ _ID = "_tessera_rowid"
 _PART = "_tessera_part"
 _N = "_tessera_n"
 _OFF = "_tessera_offset"
+_POS = "_tessera_pos"
 
 
 def _order_cols(order_by: Sequence[Column | str]) -> list[Column]:
@@ -114,10 +115,10 @@ def set_axis(
     if n_rows != len(labels):
         raise ValueError(f"length mismatch: {len(labels)} labels for {n_rows} rows")
     lookup = spark.createDataFrame(
-        list(enumerate(labels)), schema=f"{_PART} BIGINT, {name} {label_type}"
+        list(enumerate(labels)), schema=f"{_POS} BIGINT, {name} {label_type}"
     )
-    positioned = row_position(df, order_by, name=_PART)
-    return positioned.join(F.broadcast(lookup), _PART).drop(_PART).select(
+    positioned = row_position(df, order_by, name=_POS)
+    return positioned.join(F.broadcast(lookup), _POS).drop(_POS).select(
         name, *[c for c in df.columns]
     )
 
