@@ -144,18 +144,21 @@ def align(
     index: Sequence[str],
     how: str = "outer",
     prefixes: tuple[str, str] = ("left_", "right_"),
+    match_nulls: bool = True,
 ) -> DataFrame:
     """Put two labelled series on common labels, as one table.
 
     One row per label of either side (``how='outer'``), or of the left,
     right or both sides. Value columns are renamed with ``prefixes``; a
-    side lacking a label gives NULL. Missing labels match each other.
+    side lacking a label gives NULL. Missing labels match each other unless
+    ``match_nulls`` is False (then a plain equi-join on never-missing labels
+    keeps the inputs' partitioning).
     """
     lv = [c for c in left.columns if c not in index]
     rv = [c for c in right.columns if c not in index]
     lt = left.select(*index, *[F.col(c).alias(prefixes[0] + c) for c in lv])
     rt = right.select(*index, *[F.col(c).alias(prefixes[1] + c) for c in rv])
-    return merge(lt, rt, how=how, on=list(index), match_nulls=True)
+    return merge(lt, rt, how=how, on=list(index), match_nulls=match_nulls)
 
 
 def reindex(
