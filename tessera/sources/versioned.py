@@ -1,0 +1,66 @@
+"""A keyed table that is updated by upserts and read as one consistent version.
+
+Each upsert merges a batch into the current version and writes the result
+as a new version folder (``v=00000001``, ...); a version counts once Spark's
+commit has written its ``_SUCCESS`` marker. Readers take the greatest
+committed version, so a failed or running write is never seen. Merging
+keeps, per key, the row that sorts first by ``newest_first``; identical
+rows collapse, so applying a batch twice, in pieces or out of order gives
+the same table.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tessera.operators.latest import latest_per_key
+from tessera.sources.tables import list_folder, path_exists, read_table, save_table
+
+_VERSION = re.compile(r"^v=(\d{8})$")
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers under ``path`` whose write has committed, ascending."""
+    versions = []
+    for name in list_folder(spark, path):
+        m = _VERSION.match(name)
+        if m and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            versions.append(int(m.group(1)))
+    return sorted(versions)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The greatest committed version of the table, or None if there is none."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        return None
+    return read_table(spark, f"{path}/v={versions[-1]:08d}", schema)
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    newest_first: Sequence[Column],
+    partition_by: Sequence[str] | None = None,
+    schema: StructType | None = None,
+) -> int:
+    """Merge ``batch`` into the table at ``path``; returns the new version number.
+
+    The previous version stays as it was (readers of it are not disturbed).
+    ``schema``, when given, is used to read the current version back with
+    its declared types, including partition columns.
+    """
+    versions = committed_versions(spark, path)
+    current = read_table(spark, f"{path}/v={versions[-1]:08d}", schema) if versions else None
+    cols = batch.columns
+    merged = batch if current is None else current.select(*cols).unionByName(batch)
+    latest = latest_per_key(merged, keys, newest_first)
+    version = (versions[-1] + 1) if versions else 1
+    save_table(latest, f"{path}/v={version:08d}", list(partition_by or []), mode="error")
+    return version
