@@ -70,8 +70,8 @@ SCHEMAS: dict[str, StructType] = {
 
 
 def schema_of(name: str) -> StructType:
-    """The declared schema of table ``name``."""
-    return SCHEMAS[name]
+    """The declared schema of table ``name`` (a fresh copy, safe to extend)."""
+    return StructType(list(SCHEMAS[name].fields))
 
 
 def text_schema(name: str) -> StructType:

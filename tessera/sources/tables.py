@@ -46,18 +46,22 @@ def save_table(
     ``overwrite`` or ``append``. With ``partition_by``, rows are first
     shuffled on the partition columns so each task writes few folders; a
     ``files_per_partition`` above 1 spreads each partition value over that
-    many tasks, which keeps a hot value from landing in one task.
+    many tasks, which keeps a hot value from landing in one task. The
+    shuffle uses an explicit partition count (``spark.sql.shuffle.partitions``)
+    so adaptive execution cannot merge it into a few tasks that each write
+    thousands of folders.
     """
     if mode not in ("error", "errorifexists", "overwrite", "append"):
         raise ValueError(f"unknown save mode {mode!r}")
     out = df
     if partition_by:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         keys = [F.col(c) for c in partition_by]
         if files_per_partition > 1:
             salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-            out = df.repartition(*keys, salt)
+            out = df.repartition(n, *keys, salt)
         else:
-            out = df.repartition(*keys)
+            out = df.repartition(n, *keys)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
