@@ -566,7 +566,7 @@ SELECT ts, strftime(ts, '%a') AS weekday, last_day(CAST(ts AS DATE)) = CAST(ts A
 """
 
 
-def server_codes_factorize(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def server_code_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Server ids of current checks as dense codes by first appearance; NULL is -1.
 
     Returns ``(codes, dictionary)``: one row per check with its code, and
@@ -581,6 +581,19 @@ def server_codes_factorize(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return coded.select("bill_id", "server_id", "code"), dictionary
 
 
+def server_codes_factorize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Server codes per current check; the code dictionary is saved alongside.
+
+    The dictionary (code, server_id) is written as a table under the shared
+    folder, and the codes are returned.
+    """
+    from tessera.sources.tables import save_table, work_folder
+
+    codes, dictionary = server_code_tables(spark, data_dir)
+    save_table(dictionary, work_folder(spark, "server-code-dictionary"))
+    return codes
+
+
 SERVER_CODES_FACTORIZE_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
 firsts AS (SELECT server_id, opened_at, bill_id FROM current_checks WHERE server_id IS NOT NULL

@@ -7,6 +7,7 @@ filter on the partition columns skips whole folders at planning time.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,8 +72,10 @@ def save_table(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
-    Falls back to the folder set with ``SparkContext.setCheckpointDir``. There
-    is no machine-local default: on a cluster every executor must see it.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``. On a
+    cluster there is no machine-local default, as every executor must see
+    the folder; only a local-mode session without either setting gets a
+    fresh temporary folder of its own.
     """
     sc = spark.sparkContext
     folder = sc.getConf().get("spark.checkpoint.dir", None)
@@ -84,6 +87,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         opt = sc._jsc.sc().getCheckpointDir()
         folder = opt.get() if opt.isDefined() else None
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-local-"))
+        folder = sc._jsc.sc().getCheckpointDir().get()
     if not folder:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"

@@ -34,10 +34,7 @@ PAIRS = {
     "smoker_unique_first_seen": (checks.smoker_unique_first_seen, checks.SMOKER_UNIQUE_FIRST_SEEN_SQL),
     "day_lookup_join": (checks.day_lookup_join, checks.DAY_LOOKUP_JOIN_SQL),
     "bill_calendar": (checks.bill_calendar, checks.BILL_CALENDAR_SQL),
-    "server_codes_factorize": (
-        lambda s, d: checks.server_codes_factorize(s, d)[0],
-        checks.SERVER_CODES_FACTORIZE_SQL,
-    ),
+    "server_codes_factorize": (checks.server_codes_factorize, checks.SERVER_CODES_FACTORIZE_SQL),
 }
 
 
