@@ -96,12 +96,15 @@ def groupby_transform(
     """Put group statistics on every row of the group (for shares, z-scores).
 
     The statistics are aggregated once per group (map-side combined) and
-    joined back on the group key, broadcast when the group table is small.
-    Unlike a window over the group, a hot group is never gathered in one
-    task. Rows with a missing key get NULL statistics.
+    joined back on the group key. Unlike a window over the group, a hot
+    group is never gathered in one task. The group table is a derived
+    table, so its size is measured at run time: adaptive execution
+    broadcasts it only when the materialised table is under the broadcast
+    threshold (counting it first would run the whole input twice). Rows
+    with a missing key get NULL statistics.
     """
     stats = groupby_aggregate(df, by, aggs, dropna=True)
-    return df.join(sized_broadcast(stats), list(by), "left")
+    return df.join(stats, list(by), "left")
 
 
 def level_aggregate(

@@ -15,20 +15,28 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A dimension table at or below this many rows is broadcast to every task.
+# A dimension table is broadcast to every task only within both bounds: its
+# row count, and its row count times the schema's estimated row width.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 _L = "_tessera_in_left"
 _R = "_tessera_in_right"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
+def sized_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """``broadcast(df)`` if ``df`` is within the row and byte bounds, else ``df``.
 
-    Counting is a small job over the (small) side; the bound, not a guess
-    about the data, decides whether every executor gets a copy.
+    Meant for base dimension tables, where counting is a cheap scan; the
+    measured size, not a guess about the data, decides whether every
+    executor gets a copy. A side derived from a large input should rather
+    be left to adaptive execution, which measures it as it is produced.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    width = sum(f.dataType.defaultSize() for f in df.schema.fields) or 1
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows and n * width <= max_bytes else df
 
 
 def _key_cond(lk: Column, rk: Column, match_nulls: bool) -> Column:

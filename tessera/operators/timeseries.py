@@ -256,19 +256,47 @@ def shift_rows(
     by: Sequence[str] = (),
     fill_value=None,
     prefix: str = "prev_",
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Values from ``periods`` rows earlier (positive) or later (negative) per group.
 
     Adds ``{prefix}{col}``; ``fill_value`` stands in where no such row exists.
-    The window is partitioned by ``by``; each group must fit in one task.
+    Without ``bucket`` the window is partitioned by ``by``, so each group
+    must fit in one task. With ``bucket`` (an expression that never
+    decreases along ``order_by``, such as the day of a timestamp) and
+    ``periods=1``, rows are lagged within (group, bucket) partitions, and the
+    first row of a bucket takes the last row of the group's previous
+    non-empty bucket from a small table of bucket tails: a hot group is
+    spread over as many tasks as it has buckets. ``order_by`` must then be
+    column names.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    w = Window.partitionBy(*by).orderBy(*order)
+    if bucket is None or periods != 1:
+        w = Window.partitionBy(*by).orderBy(*order)
+        exprs = {}
+        for c in cols:
+            f = F.lag if periods >= 0 else F.lead
+            exprs[f"{prefix}{c}"] = f(F.col(c), abs(periods), fill_value).over(w)
+        return df.withColumns(exprs)
+    if not all(isinstance(c, str) for c in order_by):
+        raise ValueError("bucketed shifts need order_by as column names")
+    based = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*by, _B).orderBy(*order)
+    lagged = based.withColumns({f"{prefix}{c}": F.lag(F.col(c), 1).over(w) for c in cols}).withColumn(
+        _ROLE, F.row_number().over(w) == 1
+    )
+    tail = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_tessera_tail")
+    tails = based.groupBy(*by, _B).agg(tail)
+    # One row per group and bucket: bounded by the time span, not the data.
+    previous = tails.select(
+        *by, _B, F.lag("_tessera_tail", 1).over(Window.partitionBy(*by).orderBy(_B)).alias("_tessera_prev")
+    )
+    joined = lagged.join(previous, [*by, _B], "left")
     exprs = {}
     for c in cols:
-        f = F.lag if periods >= 0 else F.lead
-        exprs[f"{prefix}{c}"] = f(F.col(c), abs(periods), fill_value).over(w)
-    return df.withColumns(exprs)
+        carried = F.when(F.col(_ROLE), F.col("_tessera_prev")[c]).otherwise(F.col(f"{prefix}{c}"))
+        exprs[f"{prefix}{c}"] = carried if fill_value is None else F.coalesce(carried, F.lit(fill_value))
+    return joined.withColumns(exprs).drop(_B, _ROLE, "_tessera_prev")
 
 
 def shift_dates(df: DataFrame, ts: str, periods: int, unit: str, name: str) -> DataFrame:

@@ -125,7 +125,11 @@ WINDOW w AS (PARTITION BY venue_id ORDER BY opened_at
 
 
 def shift_server_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per current check with a server, that server's previous check and its opening time."""
+    """Per current check with a server, that server's previous check and its opening time.
+
+    Lags run per server and day; a day's first check takes the server's last
+    check of its previous working day, so a busy server is not one task.
+    """
     checks = _checks(spark, data_dir).where(F.col("server_id").isNotNull())
     shifted = shift_rows(
         checks.select("bill_id", "server_id", "opened_at"),
@@ -133,6 +137,7 @@ def shift_server_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         1,
         ["opened_at", "bill_id"],
         by=["server_id"],
+        bucket=F.to_date("opened_at"),
     )
     return shifted.select("bill_id", "server_id", "opened_at", "prev_bill_id", "prev_opened_at")
 

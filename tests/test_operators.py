@@ -30,6 +30,7 @@ from tessera.operators import (
     rolling_time,
     row_position,
     shift_dates,
+    shift_rows,
     take_labels,
     take_positions,
     transpose,
@@ -262,3 +263,15 @@ def test_column_guards(spark):
     with pytest.raises(KeyError):
         take_labels(df, "a", [1, 2])
     assert sorted(r.request_pos for r in take_labels(df, "a", [1, 1]).collect()) == [0, 1]
+
+
+def test_bucketed_shift_matches_plain_shift(spark):
+    rng = random.Random(5)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, rng.choice(["a", "a", "b"]), base + dt.timedelta(hours=rng.randrange(0, 24 * 20))) for i in range(500)]
+    df = spark.createDataFrame(rows, "id INT, g STRING, t TIMESTAMP_NTZ")
+    plain = shift_rows(df, ["id", "t"], 1, ["t", "id"], by=["g"])
+    bucketed = shift_rows(df, ["id", "t"], 1, ["t", "id"], by=["g"], bucket=F.to_date("t"))
+    a = {r.id: (r.prev_id, r.prev_t) for r in plain.collect()}
+    b = {r.id: (r.prev_id, r.prev_t) for r in bucketed.collect()}
+    assert a == b
