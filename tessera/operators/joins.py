@@ -34,7 +34,7 @@ def sized_broadcast(
     executor gets a copy. A side derived from a large input should rather
     be left to adaptive execution, which measures it as it is produced.
     """
-    width = sum(f.dataType.defaultSize() for f in df.schema.fields) or 1
+    width = max(int(df._jdf.schema().defaultSize()), 1)
     n = df.count()
     return F.broadcast(df) if n <= max_rows and n * width <= max_bytes else df
 
