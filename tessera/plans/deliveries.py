@@ -292,3 +292,36 @@ SELECT p.source_file, p.line_no, p.delivery_ref, p.venue_id, p.supplier, p.qty,
 FROM p JOIN venues v ON p.venue_id = v.venue_id
 WHERE p.qty > 0 AND p.unit_cost >= 0 AND p.delivered_at IS NOT NULL
 """
+
+
+def supplier_quarantine_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier (trimmed, lower-cased): delivery rows, rows the ingest rules
+    would quarantine, and their share.
+
+    Uses the ingest's own parsing rules on the rows read as text; re-delivered
+    files count once.
+    """
+    deliveries = table(spark, data_dir, "deliveries")
+    as_text = deliveries.select(*[F.col(c).cast("string").alias(c) for c in deliveries.columns])
+    parsed = parse_deliveries(as_text, table(spark, data_dir, "venues"))
+    return parsed.groupBy(F.col("supplier_clean").alias("supplier")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("reason").alias("n_quarantined"),
+        (F.count("reason") / F.count(F.lit(1))).alias("quarantined_share"),
+    )
+
+
+SUPPLIER_QUARANTINE_SHARE_SQL = f"""
+WITH d AS {_DISTINCT_SQL},
+p AS (SELECT lower({_strip_sql('supplier')}) AS supplier, {_venue_sql('venue_code')} AS venue_id,
+             CASE WHEN regexp_full_match({_strip_sql('qty_text')}, '[+-]?[0-9]+(\\.0)?')
+                  THEN TRY_CAST(regexp_replace({_strip_sql('qty_text')}, '\\.0$', '') AS BIGINT) END AS qty,
+             {_decimal_sql('unit_cost_text')} AS unit_cost,
+             {_dates_sql('delivered_text')} AS delivered_at FROM d),
+f AS (SELECT p.supplier, v.venue_id IS NOT NULL AND p.qty > 0 AND p.unit_cost >= 0
+                        AND p.delivered_at IS NOT NULL AS ok
+      FROM p LEFT JOIN venues v ON p.venue_id = v.venue_id)
+SELECT supplier, count(*) AS n_rows, count(*) FILTER (WHERE NOT coalesce(ok, false)) AS n_quarantined,
+       count(*) FILTER (WHERE NOT coalesce(ok, false)) / count(*) AS quarantined_share
+FROM f GROUP BY supplier
+"""

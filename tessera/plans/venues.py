@@ -227,3 +227,34 @@ FROM k LEFT JOIN b ON k.venue_id IS NOT DISTINCT FROM b.venue_id
        LEFT JOIN r ON k.venue_id IS NOT DISTINCT FROM r.venue_id
        LEFT JOIN s ON k.venue_id IS NOT DISTINCT FROM s.venue_id
 """
+
+
+def venue_seat_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guests per seat per venue and day, from current checks and the venue list.
+
+    Party sizes are summed per venue and day (combined per partition) before
+    the venue list is attached; covers_per_seat is NULL where seats is
+    missing or 0.
+    """
+    from tessera.functions.numeric import safe_divide
+
+    checks = current_checks(table(spark, data_dir, "bills"))
+    daily = checks.groupBy("venue_id", F.to_date("opened_at").alias("day")).agg(
+        F.coalesce(F.sum("party_size"), F.lit(0)).cast("bigint").alias("covers"),
+        F.count(F.lit(1)).alias("n_bills"),
+    )
+    seats = table(spark, data_dir, "venues").select("venue_id", "seats")
+    joined = merge(daily, seats, "inner", on=["venue_id"], match_nulls=False, broadcast="right")
+    return joined.select(
+        "venue_id", "day", "n_bills", "covers", "seats", safe_divide("covers", "seats").alias("covers_per_seat")
+    )
+
+
+VENUE_SEAT_UTILISATION_SQL = f"""
+WITH {CURRENT_CHECKS_CTE},
+d AS (SELECT venue_id, CAST(opened_at AS DATE) AS day, CAST(coalesce(sum(party_size), 0) AS BIGINT) AS covers,
+             count(*) AS n_bills FROM current_checks GROUP BY 1, 2)
+SELECT d.venue_id, d.day, d.n_bills, d.covers, v.seats,
+       CASE WHEN v.seats IS NULL OR v.seats = 0 THEN NULL ELSE d.covers / v.seats END AS covers_per_seat
+FROM d JOIN venues v ON d.venue_id = v.venue_id
+"""
