@@ -73,8 +73,9 @@ def concat_relabel(
     """Append tables and number the result 0..n-1 instead of keeping old labels.
 
     Each entry is ``(table, order_by)``: rows are numbered table after table,
-    each in its own order. The row counts of all but the last table are
-    taken first (small jobs) to offset the positions.
+    each in its own order. Each table's positioned rows are checkpointed by
+    :func:`row_position`, so counting them to offset the next table reads
+    the checkpoint, not the table's inputs again.
     """
     positioned = []
     offset = 0
@@ -82,7 +83,7 @@ def concat_relabel(
         p = row_position(df, order_by, name=name)
         positioned.append(p.withColumn(name, F.col(name) + F.lit(offset)))
         if i < len(frames) - 1:
-            offset += df.count()
+            offset += p.count()
     out = concat_rows(positioned, join=join, keys=keys, key_name=key_name)
     rest = [c for c in out.columns if c != name]
     return out.select(name, *rest)

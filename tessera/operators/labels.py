@@ -106,18 +106,18 @@ def set_axis(
     """Replace row labels by position: the label at position i goes to row i.
 
     The label list must have exactly as many entries as ``df`` has rows; a
-    different length raises ``ValueError`` (this counts the rows, an action).
-    The input DataFrame is not modified. The labels are a literal list and
-    travel as a broadcast table of that size.
+    different length raises ``ValueError`` (the positioned rows are counted
+    from their checkpoint). The input DataFrame is not modified. The labels
+    are a literal list and travel as a broadcast table of that size.
     """
     spark = df.sparkSession
-    n_rows = df.count()
+    positioned = row_position(df, order_by, name=_POS)
+    n_rows = positioned.count()
     if n_rows != len(labels):
         raise ValueError(f"length mismatch: {len(labels)} labels for {n_rows} rows")
     lookup = spark.createDataFrame(
         list(enumerate(labels)), schema=f"{_POS} BIGINT, {name} {label_type}"
     )
-    positioned = row_position(df, order_by, name=_POS)
     return positioned.join(F.broadcast(lookup), _POS).drop(_POS).select(
         name, *[c for c in df.columns]
     )
