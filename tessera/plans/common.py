@@ -85,7 +85,7 @@ def tip_rate(tip: str = "tip", total: str = "total_bill") -> Column:
     return safe_divide(tip, total)
 
 
-# DuckDB building blocks for the reference SQL of the jobs.
+# DuckDB building blocks for the SQL that states the jobs' results.
 CURRENT_CHECKS_CTE = (
     "current_checks AS (SELECT * FROM bills "
     "QUALIFY row_number() OVER (PARTITION BY bill_id ORDER BY exported_at DESC) = 1)"

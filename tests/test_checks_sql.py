@@ -1,4 +1,4 @@
-"""Reports over checks, compared with their reference SQL in DuckDB."""
+"""Reports over checks, compared with the SQL that states their results, run in DuckDB."""
 
 import pytest
 

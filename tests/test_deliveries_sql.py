@@ -1,4 +1,4 @@
-"""Delivery reports, compared with their reference SQL in DuckDB."""
+"""Delivery reports, compared with the SQL that states their results, run in DuckDB."""
 
 import pytest
 

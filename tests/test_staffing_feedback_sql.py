@@ -1,4 +1,4 @@
-"""Staffing and survey reports, compared with their reference SQL in DuckDB."""
+"""Staffing and survey reports, compared with the SQL that states their results, run in DuckDB."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Storage and streaming jobs, compared with their reference SQL in DuckDB."""
+"""Storage and streaming jobs, compared with the SQL that states their results, run in DuckDB."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Per-venue trend reports, compared with their reference SQL in DuckDB."""
+"""Per-venue trend reports, compared with the SQL that states their results, run in DuckDB."""
 
 import pytest
 

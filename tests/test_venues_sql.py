@@ -1,4 +1,4 @@
-"""Venue-labelled reports, compared with their reference SQL in DuckDB."""
+"""Venue-labelled reports, compared with the SQL that states their results, run in DuckDB."""
 
 import pytest
 
