@@ -1,17 +1,28 @@
-"""Bill exports as a stream, folded into the current-check table.
-
-Each micro-batch is upserted into a versioned table keyed by bill_id (the
-latest export wins). Progress is checkpointed, and an upsert is idempotent,
-so a micro-batch replayed after a failure changes nothing.
+"""Bill exports as a stream, kept as the current-check table.
+
+Each micro-batch is reduced to its latest export per check and appended once
+under its batch id (:mod:`tessera.sources.deltas`); the table read back keeps
+the latest export per bill_id over all batches, and the batches are compacted
+into a new base every few triggers. Progress is checkpointed and a replayed
+batch id is not written twice, so a stop and restart loses and doubles
+nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators.latest import latest_per_key
+from tessera.sources.deltas import append_batch, compact, pending_batches, read_merged
 from tessera.sources.schemas import schema_of
-from tessera.sources.versioned import read_current
-from tessera.plans.storage import upsert_checks
+
+# Batches appended before they are folded into a new base.
+COMPACT_EVERY = 20
+
+
+def _newest():
+    return [F.col("exported_at").desc()]
 
 
 def start_bill_stream(
@@ -35,13 +46,16 @@ def start_bill_stream(
     stream = reader.parquet(source_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        upsert_checks(batch.sparkSession, table_path, batch)
+        session = batch.sparkSession
+        append_batch(session, table_path, latest_per_key(batch, ["bill_id"], _newest()), batch_id)
+        if pending_batches(session, table_path) >= COMPACT_EVERY:
+            compact(session, table_path, ["bill_id"], _newest(), schema_of("bills"))
 
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def current_checks_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+def current_checks_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-check table as the stream has left it."""
-    return read_current(spark, table_path, schema_of("bills"))
+    return read_merged(spark, table_path, ["bill_id"], _newest(), schema_of("bills"))

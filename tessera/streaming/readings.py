@@ -2,21 +2,26 @@
 
 Repeated readings are dropped with streaming de-duplication on (sensor_id,
 read_at); hours are aggregated in state, so a reading arriving late, however
-late, updates its own hour. Each trigger's updated hours are upserted into a
-versioned table with the batch number as version order, so the newest state
-of an hour wins and a replayed batch changes nothing. At scale the state
-store should be RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+late, updates its own hour. Each trigger's updated hours are appended once
+under the batch id (:mod:`tessera.sources.deltas`); reading keeps, per sensor
+and hour, the row of the latest batch, so the newest state of an hour wins
+and a replayed batch adds nothing. At scale the state store should be
+RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.functions.missing import is_missing
 from tessera.functions.temporal import hour_start
 from tessera.sources.schemas import schema_of
-from tessera.sources.versioned import read_current, upsert
+from tessera.sources.deltas import append_batch, compact, pending_batches, read_merged
+
+# Batches appended before they are folded into a new base.
+COMPACT_EVERY = 20
 
 HOURLY_SCHEMA = (
     "sensor_id BIGINT, hour_start TIMESTAMP_NTZ, n_readings BIGINT, n_valid BIGINT, "
@@ -59,14 +64,11 @@ def start_hourly_stream(
     hourly = hourly_statistics(reader.parquet(source_dir))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        upsert(
-            batch.sparkSession,
-            table_path,
-            stamped,
-            ["sensor_id", "hour_start"],
-            [F.col("batch_id").desc()],
-        )
+        append_batch(session, table_path, stamped, batch_id)
+        if pending_batches(session, table_path) >= COMPACT_EVERY:
+            compact(session, table_path, _KEY, _newest(), StructType.fromDDL(HOURLY_SCHEMA))
 
     writer = (
         hourly.writeStream.outputMode("update")
@@ -77,11 +79,16 @@ def start_hourly_stream(
     return writer.start()
 
 
-def hourly_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+_KEY = ["sensor_id", "hour_start"]
+
+
+def _newest():
+    return [F.col("batch_id").desc()]
+
+
+def hourly_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The hourly table as the stream has left it, without the batch number."""
-    current = read_current(spark, table_path)
-    if current is None:
-        return None
+    current = read_merged(spark, table_path, _KEY, _newest(), StructType.fromDDL(HOURLY_SCHEMA))
     return current.select(
         "sensor_id", "hour_start", "n_readings", "n_valid", "mean_temp_c", "min_temp_c", "max_temp_c"
     )

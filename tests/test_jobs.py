@@ -13,7 +13,8 @@ from tessera.plans import checks, storage, trends, venues
 from tessera.plans.common import current_checks, table
 from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.schemas import schema_of
-from tessera.sources.versioned import committed_versions, read_current
+from tessera.sources.deltas import append_batch, compact, pending_batches, read_merged
+from tessera.sources.versioned import read_current
 from tessera.streaming.checks import current_checks_table, start_bill_stream
 from tessera.streaming.readings import hourly_table, start_hourly_stream
 from tests.compare import assert_same_rows, duckdb_result
@@ -94,10 +95,10 @@ def test_bill_stream_survives_restart(spark, sf001):
     table_path, progress = os.path.join(work, "table"), os.path.join(work, "progress")
     _stage(paths, landing, 3)
     start_bill_stream(spark, landing, table_path, progress, files_per_batch=1).awaitTermination()
-    first = len(committed_versions(spark, table_path))
+    first = pending_batches(spark, table_path)
     _stage(paths, landing, 6)
     start_bill_stream(spark, landing, table_path, progress, files_per_batch=1).awaitTermination()
-    assert first == 3 and len(committed_versions(spark, table_path)) == 6
+    assert first == 3 and pending_batches(spark, table_path) == 6
     expected = duckdb_result(sf001, storage.BILLS_CURRENT_UPSERT_SQL)
     assert_same_rows(current_checks_table(spark, table_path), expected)
 
@@ -202,3 +203,38 @@ def test_dimension_tables_are_broadcast(spark, sf001):
 
     plan = _plan(lines.lines_dishes_inner(spark, sf001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from tessera.plans import deliveries, sensors
+
+    jobs = [
+        (checks.bills_shift_month, checks.BILLS_SHIFT_MONTH_SQL),
+        (deliveries.delivery_dates_parse, deliveries.DELIVERY_DATES_PARSE_SQL),
+        (sensors.readings_hourly_resample, sensors.READINGS_HOURLY_RESAMPLE_SQL),
+        (trends.venue_rolling_24h, trends.VENUE_ROLLING_24H_SQL),
+    ]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for job, sql in jobs:
+            assert_same_rows(job(spark, sf001), duckdb_result(sf001, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_delta_table_replay_and_compaction(spark, sf001):
+    bills = table(spark, sf001, "bills")
+    path = tempfile.mkdtemp(prefix="deltas-") + "/t"
+    newest = [F.col("exported_at").desc()]
+    parts = bills.randomSplit([1.0, 1.0, 1.0], seed=9)
+    for i, part in enumerate(parts):
+        assert append_batch(spark, path, part, i)
+    assert not append_batch(spark, path, parts[0], 0)
+    expected = current_checks(bills)
+    merged = read_merged(spark, path, ["bill_id"], newest, schema_of("bills"))
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+    assert compact(spark, path, ["bill_id"], newest, schema_of("bills")) == 2
+    assert pending_batches(spark, path) == 0
+    after = read_merged(spark, path, ["bill_id"], newest, schema_of("bills"))
+    assert after.exceptAll(expected).count() == 0 and expected.exceptAll(after).count() == 0
