@@ -87,10 +87,3 @@ def concat_relabel(
     out = concat_rows(positioned, join=join, keys=keys, key_name=key_name)
     rest = [c for c in out.columns if c != name]
     return out.select(name, *rest)
-
-
-def verify_unique_labels(df: DataFrame, index: Sequence[str]) -> None:
-    """Raise ``ValueError`` if a label repeats (a small job over the labels)."""
-    dup = df.groupBy(*index).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"labels repeat: {dup[0].asDict()}")

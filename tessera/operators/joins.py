@@ -223,12 +223,14 @@ def concat_columns(
     frames: dict[str, DataFrame],
     index: Sequence[str],
     join: str = "outer",
+    verify_integrity: bool = False,
 ) -> DataFrame:
     """Set labelled tables side by side: one row per label, columns of each.
 
     ``join='outer'`` keeps labels found in any table, ``'inner'`` only those
-    found in all. Each table must have unique labels. A column name used by
-    more than one table is prefixed with ``{table}_``.
+    found in all. Each table must have unique labels; ``verify_integrity``
+    checks that first (a small job per table). A column name used by more
+    than one table is prefixed with ``{table}_``.
 
     Instead of a chain of full outer joins (a shuffle per table), the tables
     are stacked and grouped once by label: a single shuffle for any number
@@ -236,6 +238,9 @@ def concat_columns(
     """
     if join not in ("outer", "inner"):
         raise ValueError(f"unknown join {join!r}")
+    if verify_integrity:
+        for tname, df in frames.items():
+            _check_unique(df, index, tname)
     counts: dict[str, int] = {}
     for df in frames.values():
         for c in df.columns:

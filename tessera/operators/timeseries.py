@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.missing import missing_flag
-from tessera.functions.temporal import epoch_micros, from_epoch_micros, ntz, round_to_step
+from tessera.functions.temporal import epoch_micros, ntz, round_to_step
 from tessera.operators.aggregate import agg_expr
 from tessera.operators.missing import fill_directional
 
@@ -304,13 +304,3 @@ def shift_dates(df: DataFrame, ts: str, periods: int, unit: str, name: str) -> D
     WEEK, DAY, HOUR, MINUTE, SECOND). A month shift that lands past a
     month's end uses its last day."""
     return df.withColumn(name, F.timestamp_add(unit.upper(), F.lit(periods), F.col(ts)))
-
-
-def to_epoch_micros(df: DataFrame, ts: str, name: str) -> DataFrame:
-    """Add the microseconds since the epoch of a TIMESTAMP_NTZ column."""
-    return df.withColumn(name, epoch_micros(F.col(ts)))
-
-
-def from_micros(df: DataFrame, micros: str, name: str) -> DataFrame:
-    """Add a TIMESTAMP_NTZ column from microseconds since the epoch."""
-    return df.withColumn(name, from_epoch_micros(F.col(micros)))

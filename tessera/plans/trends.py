@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.missing import nan_to_null
 from tessera.functions.numeric import safe_divide
 from tessera.operators.aggregate import groupby_aggregate, groupby_transform
 from tessera.operators.binning import bar_scale

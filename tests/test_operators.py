@@ -36,7 +36,6 @@ from tessera.operators import (
     transpose,
 )
 from tessera.operators.timeseries import asfreq, date_range
-from tessera.functions.temporal import ntz
 
 
 def test_row_position_does_not_depend_on_partitioning(spark):
@@ -275,3 +274,10 @@ def test_bucketed_shift_matches_plain_shift(spark):
     a = {r.id: (r.prev_id, r.prev_t) for r in plain.collect()}
     b = {r.id: (r.prev_id, r.prev_t) for r in bucketed.collect()}
     assert a == b
+
+
+def test_concat_columns_verifies_labels(spark):
+    a = spark.createDataFrame([(1, 10), (1, 11)], "k INT, n BIGINT")
+    b = spark.createDataFrame([(1, 5)], "k INT, m BIGINT")
+    with pytest.raises(ValueError):
+        concat_columns({"a": a, "b": b}, ["k"], verify_integrity=True)
