@@ -52,6 +52,7 @@ from tessera.operators.select import (
 from tessera.operators.timeseries import (
     asfreq,
     date_range,
+    expanding_sum,
     freq_micros,
     grid,
     resample,

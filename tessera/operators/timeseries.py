@@ -304,3 +304,36 @@ def shift_dates(df: DataFrame, ts: str, periods: int, unit: str, name: str) -> D
     WEEK, DAY, HOUR, MINUTE, SECOND). A month shift that lands past a
     month's end uses its last day."""
     return df.withColumn(name, F.timestamp_add(unit.upper(), F.lit(periods), F.col(ts)))
+
+
+def expanding_sum(
+    df: DataFrame,
+    col: str,
+    order_by: Sequence[str],
+    by: Sequence[str] = (),
+    name: str | None = None,
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Running total of ``col`` per group in ``order_by`` order (NULL counts as 0).
+
+    Without ``bucket`` the window is partitioned by ``by``. With ``bucket``
+    (an expression that never decreases along ``order_by``), totals run
+    within (group, bucket) partitions and each bucket adds the sum of the
+    group's earlier buckets, taken from a small table of bucket totals: a
+    hot group is spread over as many tasks as it has buckets.
+    """
+    name = name or f"{col}_cumsum"
+    value = F.coalesce(F.col(col), F.lit(0))
+    order = [F.col(c) for c in order_by]
+    if bucket is None:
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.withColumn(name, F.sum(value).over(w))
+    based = df.withColumn(_B, bucket)
+    w = Window.partitionBy(*by, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = based.withColumn(name, F.sum(value).over(w))
+    totals = based.groupBy(*by, _B).agg(F.sum(value).alias("_tessera_total"))
+    # One row per group and bucket: bounded by the time span, not the data.
+    earlier = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, _B, F.coalesce(F.sum("_tessera_total").over(earlier), F.lit(0)).alias("_tessera_off"))
+    joined = local.join(offsets, [*by, _B], "left")
+    return joined.withColumn(name, F.col(name) + F.col("_tessera_off")).drop(_B, "_tessera_off")

@@ -325,3 +325,35 @@ SELECT supplier, count(*) AS n_rows, count(*) FILTER (WHERE NOT coalesce(ok, fal
        count(*) FILTER (WHERE NOT coalesce(ok, false)) / count(*) AS quarantined_share
 FROM f GROUP BY supplier
 """
+
+
+def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier: hours between the supplier's logged clock time and the
+    parsed delivery time, over rows where both exist.
+
+    Suppliers are trimmed and lower-cased; re-delivered files count once.
+    """
+    from tessera.functions.temporal import epoch_micros
+
+    d = _deliveries(spark, data_dir)
+    logged = from_epoch_seconds(F.col("logged_epoch_s"))
+    delivered = parse_timestamp(F.col("delivered_text"), DELIVERY_DATE_FORMATS)
+    hours = (epoch_micros(delivered) - epoch_micros(logged)) / F.lit(3_600_000_000.0)
+    timed = d.select(F.lower(strip_blank("supplier")).alias("supplier"), hours.alias("lead_hours"))
+    return timed.where(F.col("lead_hours").isNotNull()).groupBy("supplier").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.avg("lead_hours").alias("mean_lead_hours"),
+        F.min("lead_hours").alias("min_lead_hours"),
+        F.max("lead_hours").alias("max_lead_hours"),
+    )
+
+
+DELIVERY_LEAD_TIMES_SQL = f"""
+WITH d AS (SELECT lower({_strip_sql('supplier')}) AS supplier,
+                  (epoch_us(CAST({_dates_sql('delivered_text')} AS TIMESTAMP))
+                   - logged_epoch_s * 1000000) / 3600000000.0 AS lead_hours
+           FROM {_DISTINCT_SQL})
+SELECT supplier, count(*) AS n_rows, avg(lead_hours) AS mean_lead_hours, min(lead_hours) AS min_lead_hours,
+       max(lead_hours) AS max_lead_hours
+FROM d WHERE lead_hours IS NOT NULL GROUP BY supplier
+"""

@@ -215,3 +215,47 @@ def venue_servers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("server_id", rsd=0.01).alias("approx_servers"),
     )
+
+
+# A pause longer than this between a server's checks starts a new shift.
+SHIFT_BREAK_HOURS = 4
+
+
+def server_shift_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current checks grouped into server shifts: a new shift starts after a pause
+    of more than four hours between a server's checks.
+
+    shift_no counts a server's shifts from 1. The lag and the running count
+    both run per server and day with per-day carries, so a busy server is
+    never one task.
+    """
+    from tessera.functions.temporal import epoch_micros
+    from tessera.operators.timeseries import expanding_sum
+
+    checks = _checks(spark, data_dir).where(F.col("server_id").isNotNull()).select(
+        "bill_id", "server_id", "opened_at"
+    )
+    day = F.to_date("opened_at")
+    lagged = shift_rows(checks, ["opened_at"], 1, ["opened_at", "bill_id"], by=["server_id"], bucket=day)
+    pause = epoch_micros(F.col("opened_at")) - epoch_micros(F.col("prev_opened_at"))
+    starts = lagged.withColumn(
+        "new_shift",
+        F.when(F.col("prev_opened_at").isNull() | (pause > F.lit(SHIFT_BREAK_HOURS * 3_600_000_000)), 1).otherwise(0),
+    )
+    numbered = expanding_sum(
+        starts, "new_shift", ["opened_at", "bill_id"], by=["server_id"], name="shift_no", bucket=day
+    )
+    return numbered.select("bill_id", "server_id", "opened_at", F.col("shift_no").cast("bigint").alias("shift_no"))
+
+
+SERVER_SHIFT_SESSIONS_SQL = f"""
+WITH {CURRENT_CHECKS_CTE},
+c AS (SELECT bill_id, server_id, opened_at,
+             lag(opened_at) OVER (PARTITION BY server_id ORDER BY opened_at, bill_id) AS prev FROM current_checks
+      WHERE server_id IS NOT NULL)
+SELECT bill_id, server_id, opened_at,
+       CAST(sum(CASE WHEN prev IS NULL OR epoch_us(opened_at) - epoch_us(prev) > {SHIFT_BREAK_HOURS * 3_600_000_000}
+                     THEN 1 ELSE 0 END)
+            OVER (PARTITION BY server_id ORDER BY opened_at, bill_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS shift_no
+FROM c
+"""

@@ -281,3 +281,16 @@ def test_concat_columns_verifies_labels(spark):
     b = spark.createDataFrame([(1, 5)], "k INT, m BIGINT")
     with pytest.raises(ValueError):
         concat_columns({"a": a, "b": b}, ["k"], verify_integrity=True)
+
+
+def test_bucketed_expanding_sum_matches_plain(spark):
+    from tessera.operators import expanding_sum
+
+    rng = random.Random(8)
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, rng.choice(["a", "a", "b"]), base + dt.timedelta(hours=rng.randrange(0, 24 * 15)), rng.choice([1, 2, None]))
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "id INT, g STRING, t TIMESTAMP_NTZ, v INT")
+    plain = {r.id: r.s for r in expanding_sum(df, "v", ["t", "id"], by=["g"], name="s").collect()}
+    split = {r.id: r.s for r in expanding_sum(df, "v", ["t", "id"], by=["g"], name="s", bucket=F.to_date("t")).collect()}
+    assert plain == split
