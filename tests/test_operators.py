@@ -294,3 +294,20 @@ def test_bucketed_expanding_sum_matches_plain(spark):
     plain = {r.id: r.s for r in expanding_sum(df, "v", ["t", "id"], by=["g"], name="s").collect()}
     split = {r.id: r.s for r in expanding_sum(df, "v", ["t", "id"], by=["g"], name="s", bucket=F.to_date("t")).collect()}
     assert plain == split
+
+
+def test_bucketed_forward_fill_matches_plain(spark):
+    rng = random.Random(12)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for g in ("a", "b"):
+        for i in range(300):
+            v = rng.choice([1.0, 2.0, None, None, None, float("nan")])
+            rows.append((g, base + dt.timedelta(minutes=37 * i), v))
+    df = spark.createDataFrame(rows, "g STRING, t TIMESTAMP_NTZ, v DOUBLE")
+    for limit in (None, 3):
+        plain = fill_directional(df, ["v"], ["t"], by=["g"], limit=limit, suffix="_f")
+        split = fill_directional(df, ["v"], ["t"], by=["g"], limit=limit, suffix="_f", bucket=F.to_date("t"))
+        a = {(r.g, r.t): r.v_f for r in plain.collect()}
+        b = {(r.g, r.t): r.v_f for r in split.collect()}
+        assert a == b
