@@ -171,6 +171,7 @@ def rolling_rows(
     by: Sequence[str] = (),
     min_periods: int | None = None,
     prefix: str | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Statistics of the last ``n`` rows (this one included) per group.
 
@@ -178,12 +179,16 @@ def rolling_rows(
     or NaN) takes a place in the window but no part in the statistic; the
     result is NULL unless at least ``min_periods`` (default ``n``) present
     values are in the window.
+
+    Without ``bucket`` the window is partitioned by ``by``, so a group must
+    fit in one task. With ``bucket`` (an expression that never decreases
+    along ``order_by``, such as a day) the window runs per (group, bucket),
+    and each bucket also receives copies of the ``n - 1`` rows before it,
+    taken from the tails of earlier buckets: only boundary rows move twice.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-(n - 1), 0)
     v = F.when(missing_flag(df, col), F.lit(None)).otherwise(F.col(col))
     need = n if min_periods is None else min_periods
-    present = F.count(v).over(w)
     fn = {
         "sum": F.sum,
         "mean": F.avg,
@@ -192,14 +197,69 @@ def rolling_rows(
         "std": F.stddev_samp,
         "count": F.count,
     }
-    pre = prefix if prefix is not None else f"{col}_"
-    exprs = {}
     for s in stats:
         if s not in fn:
             raise ValueError(f"unknown statistic {s!r}")
+    pre = prefix if prefix is not None else f"{col}_"
+    if bucket is None or n <= 1:
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-(n - 1), 0)
+        source = df
+    else:
+        source, w = _with_bucket_context(df, order, by, bucket, n - 1)
+    present = F.count(v).over(w)
+    exprs = {}
+    for s in stats:
         value = fn[s](v).over(w)
         exprs[f"{pre}{s}_{n}"] = value if s == "count" else F.when(present >= F.lit(need), value)
-    return df.withColumns(exprs)
+    out = source.withColumns(exprs)
+    if source is df:
+        return out
+    return out.where(F.col(_ROLE)).drop(_B, _ROLE, "_tessera_gpos")
+
+
+def _with_bucket_context(
+    df: DataFrame, order: list[Column], by: Sequence[str], bucket: Column, lookback: int
+) -> tuple[DataFrame, Window]:
+    """Rows tagged by bucket, plus copies of the ``lookback`` rows before each
+    bucket (marked as context), and the rows window over a bucket."""
+    based = df.withColumn(_B, bucket)
+    local = based.withColumn("_tessera_idx", F.row_number().over(Window.partitionBy(*by, _B).orderBy(*order)))
+    sizes = local.groupBy(*by, _B).agg(F.count(F.lit(1)).alias("_tessera_rows"))
+    # One row per group and bucket: bounded by the number of buckets.
+    before = Window.partitionBy(*by).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        *by,
+        _B,
+        "_tessera_rows",
+        F.coalesce(F.sum("_tessera_rows").over(before), F.lit(0)).alias("_tessera_start"),
+        F.row_number().over(Window.partitionBy(*by).orderBy(_B)).alias("_tessera_ord"),
+    )
+    placed = local.join(starts, [*by, _B], "inner").withColumn(
+        "_tessera_gpos", F.col("_tessera_start") + F.col("_tessera_idx")
+    )
+    targets = placed.withColumn(_ROLE, F.lit(True))
+    # Only the last `lookback` rows of a bucket can precede a later bucket's rows
+    # closely enough; each may serve up to `lookback` following buckets.
+    tails = placed.where(F.col("_tessera_idx") > F.col("_tessera_rows") - F.lit(lookback)).withColumn(
+        "_tessera_to",
+        F.explode(F.sequence(F.col("_tessera_ord") + F.lit(1), F.col("_tessera_ord") + F.lit(lookback))),
+    )
+    later = starts.select(
+        *by,
+        F.col("_tessera_ord").alias("_tessera_to"),
+        F.col(_B).alias("_tessera_to_bucket"),
+        F.col("_tessera_start").alias("_tessera_to_start"),
+    )
+    context = (
+        tails.join(later, [*by, "_tessera_to"], "inner")
+        .where(F.col("_tessera_gpos") > F.col("_tessera_to_start") - F.lit(lookback))
+        .withColumn(_B, F.col("_tessera_to_bucket"))
+        .withColumn(_ROLE, F.lit(False))
+    )
+    keep = [*df.columns, _B, "_tessera_gpos", _ROLE]
+    both = targets.select(*keep).unionByName(context.select(*keep))
+    w = Window.partitionBy(*by, _B).orderBy("_tessera_gpos").rowsBetween(-lookback, 0)
+    return both, w
 
 
 def rolling_time(

@@ -311,3 +311,25 @@ def test_bucketed_forward_fill_matches_plain(spark):
         a = {(r.g, r.t): r.v_f for r in plain.collect()}
         b = {(r.g, r.t): r.v_f for r in split.collect()}
         assert a == b
+
+
+def test_bucketed_rolling_rows_matches_plain(spark):
+    rng = random.Random(21)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for g in ("a", "b"):
+        t = base
+        for i in range(250):
+            # Uneven gaps make some hourly buckets hold fewer rows than the window.
+            t += dt.timedelta(minutes=rng.choice([5, 20, 45, 180]))
+            rows.append((g, t, rng.choice([1.0, 4.0, 9.0, None, float("nan")])))
+    df = spark.createDataFrame(rows, "g STRING, t TIMESTAMP_NTZ, v DOUBLE")
+    hour = F.date_trunc("hour", F.col("t"))
+    for n, periods in ((5, None), (5, 2), (1, None)):
+        plain = rolling_rows(df, "v", n, ["sum", "max", "count"], ["t"], by=["g"], min_periods=periods, prefix="")
+        split = rolling_rows(df, "v", n, ["sum", "max", "count"], ["t"], by=["g"], min_periods=periods, prefix="", bucket=hour)
+        a = {(r.g, r.t): (r[f"sum_{n}"], r[f"max_{n}"], r[f"count_{n}"]) for r in plain.collect()}
+        b = {(r.g, r.t): (r[f"sum_{n}"], r[f"max_{n}"], r[f"count_{n}"]) for r in split.collect()}
+        assert a.keys() == b.keys()
+        for k in a:
+            assert a[k][1:] == b[k][1:] and (a[k][0] == b[k][0] or abs(a[k][0] - b[k][0]) < 1e-9)
