@@ -1,11 +1,13 @@
-"""Bill exports as a stream, kept as the current-check table.
-
-Each micro-batch is reduced to its latest export per check and appended once
-under its batch id (:mod:`tessera.sources.deltas`); the table read back keeps
-the latest export per bill_id over all batches, and the batches are compacted
-into a new base every few triggers. Progress is checkpointed and a replayed
-batch id is not written twice, so a stop and restart loses and doubles
-nothing.
+"""Bill exports as a stream, upserted into the current-check table.
+
+Each micro-batch is reduced to its latest export per check and upserted
+into a table keyed by bill_id where the latest export wins. The table is
+stored merge-on-read (:mod:`tessera.sources.deltas`): the batch is written
+once under its batch id, reads keep the latest export per bill_id over the
+base and the later batches, and batches are compacted into a new base every
+few triggers. An older export arriving after a newer one never wins.
+Progress is checkpointed and a replayed batch id is not written twice, so a
+stop and restart loses and doubles nothing.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ def start_bill_stream(
     stream = reader.parquet(source_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
+        """Upsert one micro-batch: its newest export per check joins the table."""
         session = batch.sparkSession
         append_batch(session, table_path, latest_per_key(batch, ["bill_id"], _newest()), batch_id)
         if pending_batches(session, table_path) >= COMPACT_EVERY:
