@@ -238,3 +238,17 @@ def test_delta_table_replay_and_compaction(spark, sf001):
     assert pending_batches(spark, path) == 0
     after = read_merged(spark, path, ["bill_id"], newest, schema_of("bills"))
     assert after.exceptAll(expected).count() == 0 and expected.exceptAll(after).count() == 0
+
+
+def test_positions_gather_only_partition_counts(spark, sf001):
+    plan = _plan(checks.bills_row_position(spark, sf001))
+    # The only single-partition step is the running count over one row per range partition.
+    assert plan.count("SinglePartition") == 1
+    single = plan[plan.index("SinglePartition"):]
+    assert "HashAggregate(keys=[_tessera_part" in single
+    assert "Window [row_number()" not in plan
+
+
+def test_venue_statistics_combine_before_shuffle(spark, sf001):
+    plan = _plan(checks.venue_bill_stats(spark, sf001))
+    assert "partial_count" in plan and "partial_percentile" in plan
