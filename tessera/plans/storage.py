@@ -19,11 +19,6 @@ from tessera.sources.versioned import read_current, upsert
 # The eight exports of the data set, in report order.
 EXPORT_TABLES = ["venues", "dishes", "bills", "bill_lines", "readings", "deliveries", "staffing", "feedback"]
 
-# Files per (venue, month) folder of the bill store. The month already splits a
-# hot venue into many tasks, so one file per folder suffices.
-STORE_FILES_PER_PARTITION = 1
-
-
 def save_bill_store(bills: DataFrame, path: str, mode: str = "error") -> None:
     """Save bills partitioned by opening month (``opened_month``, 'yyyy-MM') and venue.
 
@@ -32,13 +27,7 @@ def save_bill_store(bills: DataFrame, path: str, mode: str = "error") -> None:
     ``mode='overwrite'``.
     """
     with_month = bills.withColumn("opened_month", F.date_format("opened_at", "yyyy-MM"))
-    save_table(
-        with_month,
-        path,
-        partition_by=["opened_month", "venue_id"],
-        mode=mode,
-        files_per_partition=STORE_FILES_PER_PARTITION,
-    )
+    save_table(with_month, path, partition_by=["opened_month", "venue_id"], mode=mode)
 
 
 def load_bill_store(spark: SparkSession, path: str, month: str | None = None) -> DataFrame:

@@ -39,30 +39,25 @@ def save_table(
     path: str,
     partition_by: list[str] | None = None,
     mode: str = "error",
-    files_per_partition: int = 1,
 ) -> None:
     """Write ``df`` as a Parquet table, refusing to replace one unless told to.
 
     ``mode`` is ``error`` (the default: fail if the table exists),
     ``overwrite`` or ``append``. With ``partition_by``, rows are first
-    shuffled on the partition columns so each task writes few folders; a
-    ``files_per_partition`` above 1 spreads each partition value over that
-    many tasks, which keeps a hot value from landing in one task. The
-    shuffle uses an explicit partition count (``spark.sql.shuffle.partitions``)
-    so adaptive execution cannot merge it into a few tasks that each write
-    thousands of folders.
+    range-partitioned on the partition columns followed by a hash of the
+    whole row: each task covers a contiguous run of partition values, so
+    it writes into one or two folders, and a hot value (one venue's month,
+    say) is split over as many tasks as its size needs instead of landing
+    in one. The partition count is ``spark.sql.shuffle.partitions``; the
+    hash is deterministic, so a retried task writes the same rows.
     """
     if mode not in ("error", "errorifexists", "overwrite", "append"):
         raise ValueError(f"unknown save mode {mode!r}")
     out = df
     if partition_by:
         n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keys = [F.col(c) for c in partition_by]
-        if files_per_partition > 1:
-            salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-            out = df.repartition(n, *keys, salt)
-        else:
-            out = df.repartition(n, *keys)
+        spread = F.xxhash64(*[F.col(c) for c in df.columns])
+        out = df.repartitionByRange(n, *[F.col(c) for c in partition_by], spread)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

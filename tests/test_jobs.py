@@ -252,3 +252,18 @@ def test_positions_gather_only_partition_counts(spark, sf001):
 def test_venue_statistics_combine_before_shuffle(spark, sf001):
     plan = _plan(checks.venue_bill_stats(spark, sf001))
     assert "partial_count" in plan and "partial_percentile" in plan
+
+
+def test_partitioned_save_spreads_a_hot_folder(spark):
+    from tessera.sources.tables import save_table
+
+    # One partition value holds most rows; it must be written by several tasks.
+    df = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.lit("cold")).alias("k"), F.col("id")
+    )
+    path = tempfile.mkdtemp(prefix="spread-") + "/t"
+    save_table(df, path, partition_by=["k"])
+    hot_files = [f for f in os.listdir(os.path.join(path, "k=hot")) if f.endswith(".parquet")]
+    assert len(hot_files) > 1
+    back = spark.read.parquet(path)
+    assert back.count() == 20000 and back.where("k = 'hot'").count() == 16000
