@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.missing import missing_flag
 from tessera.functions.temporal import epoch_micros, ntz, round_to_step
-from tessera.operators.aggregate import agg_expr
+from tessera.operators.aggregate import MONEY_DECIMAL, agg_expr
 from tessera.operators.missing import fill_directional
 
 _M = "_tessera_micros"
@@ -133,7 +133,11 @@ def resample(
         return stats
     bounds = stats.groupBy(*by).agg(F.min(label).alias("_lo"), F.max(label).alias("_hi"))
     periods = grid(bounds, "_lo", "_hi", label, step_micros, by)
-    zero = {n: F.coalesce(F.col(n), F.lit(0)) for n, (f, _) in aggs.items() if f in ("size", "count", "sum")}
+    zero = {
+        n: F.coalesce(F.col(n), F.lit(0))
+        for n, (f, _) in aggs.items()
+        if f in ("size", "count", "sum", "money_sum")
+    }
     return periods.join(stats, [*by, label], "left").withColumns(zero)
 
 
@@ -273,7 +277,7 @@ def rolling_time(
     """Aggregates over the time frame ``(t - window, t]`` of each row, per group.
 
     Rows with equal times share a frame. Aggregates are ``size``, ``count``,
-    ``sum``, ``mean``, ``min``, ``max`` with the missing-value rules of
+    ``sum``, ``money_sum``, ``mean``, ``min``, ``max`` with the missing-value rules of
     :func:`tessera.operators.aggregate.agg_expr`.
 
     The window is partitioned by group *and* time bucket (width
@@ -301,6 +305,8 @@ def rolling_time(
             exprs[name] = F.count(v).over(w)
         elif f == "sum":
             exprs[name] = F.coalesce(F.sum(v).over(w), F.lit(0).cast(df.schema[c].dataType))
+        elif f == "money_sum":
+            exprs[name] = F.coalesce(F.sum(v.try_cast(MONEY_DECIMAL)).over(w), F.lit(0)).cast("double")
         elif f in ("mean", "min", "max"):
             exprs[name] = {"mean": F.avg, "min": F.min, "max": F.max}[f](v).over(w)
         else:

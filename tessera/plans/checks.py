@@ -28,7 +28,15 @@ from tessera.operators.select import (
     select_dtypes,
 )
 from tessera.operators.timeseries import shift_dates
-from tessera.plans.common import CURRENT_CHECKS_CTE, current_checks, nan_null_sql, table, tip_rate, tip_rate_sql
+from tessera.plans.common import (
+    CURRENT_CHECKS_CTE,
+    current_checks,
+    money_sum_sql,
+    nan_null_sql,
+    table,
+    tip_rate,
+    tip_rate_sql,
+)
 from tessera.sources.schemas import schema_of
 
 BILL_ORDER = ["bill_id", "exported_at"]
@@ -325,7 +333,7 @@ def venue_bill_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "size": ("size", None),
             "n": ("count", "total_bill"),
-            "sum_total": ("sum", "total_bill"),
+            "sum_total": ("money_sum", "total_bill"),
             "mean_total": ("mean", "total_bill"),
             "min_total": ("min", "total_bill"),
             "max_total": ("max", "total_bill"),
@@ -351,7 +359,7 @@ ends AS (
     last_value(t) OVER (PARTITION BY venue_id ORDER BY opened_at, bill_id
       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_total
   FROM c)
-SELECT c.venue_id, count(*) AS size, count(t) AS n, coalesce(sum(t), 0) AS sum_total,
+SELECT c.venue_id, count(*) AS size, count(t) AS n, {money_sum_sql('t')} AS sum_total,
        avg(t) AS mean_total, min(t) AS min_total, max(t) AS max_total,
        stddev_samp(t) AS std_total, var_samp(t) AS var_total, median(t) AS median_total,
        count(DISTINCT server_id) AS n_servers, any_value(ends.first_total) AS first_total,

@@ -92,6 +92,16 @@ CURRENT_CHECKS_CTE = (
 )
 
 
+def money_sum_sql(expr: str, filter_sql: str = "", over: str = "") -> str:
+    """SQL for an exact money total as DOUBLE, 0 when nothing is present."""
+    agg = f"sum(TRY_CAST({expr} AS DECIMAL(38,10)))"
+    if filter_sql:
+        agg += f" FILTER (WHERE {filter_sql})"
+    if over:
+        agg += f" OVER {over}"
+    return f"CAST(coalesce({agg}, 0) AS DOUBLE)"
+
+
 def nan_null_sql(col: str) -> str:
     """SQL showing NaN as NULL."""
     return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"

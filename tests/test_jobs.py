@@ -267,3 +267,16 @@ def test_partitioned_save_spreads_a_hot_folder(spark):
     assert len(hot_files) > 1
     back = spark.read.parquet(path)
     assert back.count() == 20000 and back.where("k = 'hot'").count() == 16000
+
+
+def test_money_totals_are_exact(spark, sf001):
+    # Exact decimal sums: the totals do not depend on how partitions are combined.
+    got = {r.venue_id: r.revenue for r in trends.venue_revenue_bars(spark, sf001).collect()}
+    expected = dict(duckdb_result(sf001, trends.VENUE_REVENUE_BARS_SQL)[["venue_id", "revenue"]].itertuples(index=False))
+    assert got == {int(k): float(v) for k, v in expected.items()}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = {r.venue_id: r.revenue for r in trends.venue_revenue_bars(spark, sf001).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert again == got
