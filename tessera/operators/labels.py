@@ -161,15 +161,18 @@ def take_labels(
 
     ``pos_name`` is each request entry's place. With ``strict`` a label absent
     from ``df`` raises ``KeyError`` (checked with a small job over the
-    requested labels only). The request list is literal and is broadcast.
+    requested labels only). The table is first filtered to the requested
+    labels, a filter that reaches the Parquet scan; the literal request list
+    is broadcast.
     """
     request = _request_table(df, index, labels, pos_name)
-    matched = request.join(df, index, "left_semi")
+    wanted = df.where(F.col(index).isin(list(set(labels))))
     if strict:
-        missing = request.join(matched, pos_name, "left_anti").select(index).collect()
+        found = {r[0] for r in wanted.select(index).distinct().collect()}
+        missing = [x for x in labels if x not in found]
         if missing:
-            raise KeyError(f"labels not found: {[r[0] for r in missing]}")
-    return F.broadcast(request).join(df, index, "inner").select(pos_name, *df.columns)
+            raise KeyError(f"labels not found: {missing}")
+    return F.broadcast(request).join(wanted, index, "inner").select(pos_name, *df.columns)
 
 
 def get_by_label(
@@ -184,11 +187,14 @@ def get_by_label(
 
     One row per requested label: a label that exists gives its value (even a
     NULL value); only an absent label gives ``default``. ``found_name`` says
-    which. ``df`` must have each label at most once.
+    which. ``df`` must have each label at most once. The table is filtered
+    to the requested labels first (the filter reaches the Parquet scan), so
+    only those rows meet the request list.
     """
     request = _request_table(df, index, labels, "_tessera_req")
-    marked = df.select(index, value).withColumn("_tessera_hit", F.lit(True))
-    joined = F.broadcast(request).join(marked, index, "left")
+    wanted = df.where(F.col(index).isin(list(set(labels))))
+    marked = wanted.select(index, value).withColumn("_tessera_hit", F.lit(True))
+    joined = request.join(marked, index, "left")
     hit = F.coalesce(F.col("_tessera_hit"), F.lit(False))
     fill = F.lit(default).cast(df.schema[value].dataType)
     return joined.select(

@@ -280,3 +280,9 @@ def test_money_totals_are_exact(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert again == got
+
+
+def test_label_lookups_filter_at_the_scan(spark, sf001):
+    for job in (venues.venue_get_seats, venues.venue_take_list):
+        plan = _plan(job(spark, sf001))
+        assert "PushedFilters: [In(venue_id" in plan or "PushedFilters: [IsNotNull(venue_id), In(venue_id" in plan
