@@ -267,3 +267,25 @@ SELECT bill_id, server_id, opened_at,
             OVER (PARTITION BY server_id ORDER BY opened_at, bill_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS shift_no
 FROM c
 """
+
+
+def venue_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current checks per venue, weekday and clock hour of opening, with the
+    mean party size: the weekly demand curve used to plan staff.
+
+    Checks are counted per (venue, weekday, hour), combined per partition.
+    """
+    checks = _checks(spark, data_dir)
+    return checks.groupBy(
+        "venue_id",
+        F.date_format("opened_at", "EEE").alias("weekday"),
+        F.hour("opened_at").alias("hour"),
+    ).agg(F.count(F.lit(1)).alias("n_bills"), F.avg("party_size").alias("mean_party_size"))
+
+
+VENUE_HOURLY_LOAD_SQL = f"""
+WITH {CURRENT_CHECKS_CTE}
+SELECT venue_id, strftime(opened_at, '%a') AS weekday, CAST(hour(opened_at) AS INTEGER) AS hour,
+       count(*) AS n_bills, avg(party_size) AS mean_party_size
+FROM current_checks GROUP BY 1, 2, 3
+"""
