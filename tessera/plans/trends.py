@@ -289,3 +289,30 @@ SELECT venue_id, strftime(opened_at, '%a') AS weekday, CAST(hour(opened_at) AS I
        count(*) AS n_bills, avg(party_size) AS mean_party_size
 FROM current_checks GROUP BY 1, 2, 3
 """
+
+
+def venue_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each venue's current checks per payment method (trimmed,
+    lower-cased; a missing method is its own group).
+
+    Checks are counted per (venue, method) first; the venue totals come from
+    that small table, so the share needs no window over checks.
+    """
+    from tessera.functions.numeric import strip_blank
+
+    checks = _checks(spark, data_dir)
+    counts = checks.groupBy("venue_id", F.lower(strip_blank("payment")).alias("payment")).agg(
+        F.count(F.lit(1)).alias("n_bills")
+    )
+    totals = counts.groupBy("venue_id").agg(F.sum("n_bills").alias("_venue_bills"))
+    return counts.join(totals, "venue_id").select(
+        "venue_id", "payment", "n_bills", (F.col("n_bills") / F.col("_venue_bills")).alias("share")
+    )
+
+
+VENUE_PAYMENT_MIX_SQL = f"""
+WITH {CURRENT_CHECKS_CTE},
+c AS (SELECT venue_id, lower(regexp_replace(payment, '^\\s+|\\s+$', '', 'g')) AS payment, count(*) AS n_bills
+      FROM current_checks GROUP BY 1, 2)
+SELECT venue_id, payment, n_bills, n_bills / sum(n_bills) OVER (PARTITION BY venue_id) AS share FROM c
+"""
