@@ -609,3 +609,31 @@ dict AS (SELECT server_id, row_number() OVER (ORDER BY opened_at, bill_id) - 1 A
 SELECT c.bill_id, c.server_id, coalesce(d.code, -1) AS code
 FROM current_checks c LEFT JOIN dict d ON c.server_id = d.server_id
 """
+
+# Note topics worth a follow-up, with the lower-case word stem that marks each.
+NOTE_TOPICS = {"refund": "refund", "allergy": "allerg", "complaint": "complain"}
+
+
+def bill_note_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current checks whose note mentions a refund, an allergy or a complaint.
+
+    The whole note is searched, case-insensitively, for each topic's word
+    stem; one row per check with at least one topic, with a flag per topic.
+    """
+    checks = current_checks(table(spark, data_dir, "bills")).where(F.col("note").isNotNull())
+    text = F.lower(F.col("note"))
+    flags = {f"mentions_{topic}": text.contains(stem) for topic, stem in NOTE_TOPICS.items()}
+    flagged = checks.select("bill_id", "venue_id", *[v.alias(k) for k, v in flags.items()])
+    any_topic = F.lit(False)
+    for name in flags:
+        any_topic = any_topic | F.col(name)
+    return flagged.where(any_topic)
+
+
+BILL_NOTE_FLAGS_SQL = f"""
+WITH {CURRENT_CHECKS_CTE},
+f AS (SELECT bill_id, venue_id,
+             {', '.join(f"contains(lower(note), '{stem}') AS mentions_{topic}" for topic, stem in NOTE_TOPICS.items())}
+      FROM current_checks WHERE note IS NOT NULL)
+SELECT * FROM f WHERE {' OR '.join(f'mentions_{t}' for t in NOTE_TOPICS)}
+"""
