@@ -25,7 +25,7 @@ from tessera.plans.common import (
 from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.schemas import schema_of, text_schema
 from tessera.sources.tables import work_folder
-from tessera.sources.versioned import read_current, upsert
+from tessera.sources.deltas import read_merged, upsert
 
 # Date patterns of delivery files, tried in this order.
 DELIVERY_DATE_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm", "yyyyMMdd", "dd/MM/yyyy"]
@@ -205,6 +205,11 @@ QUARANTINE_REASONS = {
 }
 
 _QTY_TEXT = r"^[+-]?[0-9]+(\.0)?$"
+_QUARANTINE_SCHEMA = (
+    "source_file STRING, line_no BIGINT, delivery_ref STRING, venue_code STRING, supplier STRING, "
+    "qty_text STRING, unit_cost_text STRING, delivered_text STRING, shelf_life_text STRING, "
+    "logged_epoch_s STRING, reason STRING"
+)
 _TYPED_SCHEMA = (
     "source_file STRING, line_no BIGINT, delivery_ref STRING, venue_id BIGINT, supplier STRING, "
     "qty BIGINT, unit_cost DOUBLE, delivered_at TIMESTAMP_NTZ, delivery_month DATE"
@@ -253,7 +258,8 @@ def ingest_delivery_files(
     upserted into the table at ``table_path`` (partitioned by
     ``delivery_month``), bad rows with their raw text and a reason into
     ``quarantine_path``; both are keyed by (source_file, line_no), so
-    running again over the same files adds no rows. Returns the typed table.
+    running again over the same files adds no rows. Each run appends only
+    its own rows (see :mod:`tessera.sources.deltas`). Returns the typed table.
     """
     raw = read_delimited(spark, raw_path, text_schema("deliveries"))
     parsed = parse_deliveries(raw, venues)
@@ -271,9 +277,23 @@ def ingest_delivery_files(
     raw_cols = [f.name for f in text_schema("deliveries").fields if f.name != "line_no"]
     bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", *raw_cols[1:], "reason")
     newest = [F.col("source_file")]
-    upsert(spark, table_path, valid, _KEY, newest, partition_by=["delivery_month"], schema=_typed_schema(spark))
-    upsert(spark, quarantine_path, bad, _KEY, newest)
-    return read_current(spark, table_path, _typed_schema(spark)).select(*valid.columns)
+    upsert(spark, table_path, valid, _KEY, newest, _typed_schema(spark), partition_by=["delivery_month"])
+    upsert(spark, quarantine_path, bad, _KEY, newest, StructType.fromDDL(_QUARANTINE_SCHEMA))
+    return typed_deliveries(spark, table_path)
+
+
+def typed_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
+    """The typed deliveries table at ``table_path``, one row per (source_file, line_no)."""
+    return read_merged(spark, table_path, _KEY, [F.col("source_file")], _typed_schema(spark)).select(
+        *[f.name for f in _typed_schema(spark).fields]
+    )
+
+
+def quarantined_deliveries(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantined raw rows at ``quarantine_path`` with their reason."""
+    return read_merged(
+        spark, quarantine_path, _KEY, [F.col("source_file")], StructType.fromDDL(_QUARANTINE_SCHEMA)
+    )
 
 
 def _typed_schema(spark: SparkSession) -> StructType:

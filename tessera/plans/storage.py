@@ -14,7 +14,7 @@ from tessera.operators.profile import table_shape
 from tessera.plans.common import table
 from tessera.sources.schemas import schema_of
 from tessera.sources.tables import save_table, work_folder
-from tessera.sources.versioned import read_current, upsert
+from tessera.sources.deltas import read_merged, upsert
 
 # The eight exports of the data set, in report order.
 EXPORT_TABLES = ["venues", "dishes", "bills", "bill_lines", "readings", "deliveries", "staffing", "feedback"]
@@ -62,10 +62,18 @@ SELECT * FROM bills
 WHERE opened_at >= TIMESTAMP '2024-03-01 00:00:00' AND opened_at < TIMESTAMP '2024-04-01 00:00:00'
 """
 
+def _newest_export():
+    return [F.col("exported_at").desc()]
+
+
 def upsert_checks(spark: SparkSession, path: str, exports: DataFrame) -> int:
-    """Merge bill exports into the current-check table at ``path``; latest export wins."""
-    newest = [F.col("exported_at").desc()]
-    return upsert(spark, path, exports, ["bill_id"], newest, schema=schema_of("bills"))
+    """Upsert bill exports into the current-check table at ``path``; latest export wins."""
+    return upsert(spark, path, exports, ["bill_id"], _newest_export(), schema_of("bills"))
+
+
+def current_check_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current-check table at ``path``: one row per bill_id, its latest export."""
+    return read_merged(spark, path, ["bill_id"], _newest_export(), schema_of("bills"))
 
 
 def bills_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +81,7 @@ def bills_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     bills = table(spark, data_dir, "bills")
     path = work_folder(spark, "current-checks")
     upsert_checks(spark, path, bills)
-    return read_current(spark, path, schema_of("bills"))
+    return current_check_table(spark, path)
 
 
 BILLS_CURRENT_UPSERT_SQL = """

@@ -14,7 +14,6 @@ from tessera.plans.common import current_checks, table
 from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.schemas import schema_of
 from tessera.sources.deltas import append_batch, compact, pending_batches, read_merged
-from tessera.sources.versioned import read_current
 from tessera.streaming.checks import current_checks_table, start_bill_stream
 from tessera.streaming.readings import hourly_table, start_hourly_stream
 from tests.compare import assert_same_rows, duckdb_result
@@ -129,7 +128,7 @@ def test_upsert_is_idempotent_and_order_free(spark, sf001):
     for part in reversed(parts):
         storage.upsert_checks(spark, pieces, part)
     expected = current_checks(bills)
-    a, b = read_current(spark, one, schema_of("bills")), read_current(spark, pieces, schema_of("bills"))
+    a, b = storage.current_check_table(spark, one), storage.current_check_table(spark, pieces)
     for got in (a, b):
         assert got.count() == expected.count()
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -286,3 +285,18 @@ def test_label_lookups_filter_at_the_scan(spark, sf001):
     for job in (venues.venue_get_seats, venues.venue_take_list):
         plan = _plan(job(spark, sf001))
         assert "PushedFilters: [In(venue_id" in plan or "PushedFilters: [IsNotNull(venue_id), In(venue_id" in plan
+
+
+def test_partitioned_upserts_compact(spark, sf001):
+    from tessera.sources.deltas import upsert
+
+    bills = table(spark, sf001, "bills").withColumn("opened_month", F.date_format("opened_at", "yyyy-MM"))
+    schema = schema_of("bills").add("opened_month", "string")
+    path = tempfile.mkdtemp(prefix="deltas-part-") + "/t"
+    newest = [F.col("exported_at").desc()]
+    for part in bills.randomSplit([1.0, 1.0, 1.0], seed=3):
+        upsert(spark, path, part, ["bill_id"], newest, schema, partition_by=["opened_month"], compact_every=2)
+    assert pending_batches(spark, path) == 1
+    merged = read_merged(spark, path, ["bill_id"], newest, schema)
+    expected = current_checks(bills)
+    assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
