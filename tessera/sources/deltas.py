@@ -9,7 +9,8 @@ the same table. :func:`compact` folds the batches into a new base
 ``base=<batch id>`` so reads stay cheap. A batch id that is already
 committed is not written again, so a stream batch replayed after a failure
 adds nothing; an attempt that failed half-way has no ``_SUCCESS`` marker and
-is never read.
+is never read. Folders superseded by a newer base are left in place; removing
+them is a retention decision for the table's owner.
 """
 
 from __future__ import annotations
