@@ -277,15 +277,15 @@ def ingest_delivery_files(
     raw_cols = [f.name for f in text_schema("deliveries").fields if f.name != "line_no"]
     bad = parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", *raw_cols[1:], "reason")
     newest = [F.col("source_file")]
-    upsert(spark, table_path, valid, _KEY, newest, _typed_schema(spark), partition_by=["delivery_month"])
+    upsert(spark, table_path, valid, _KEY, newest, _typed_schema(), partition_by=["delivery_month"])
     upsert(spark, quarantine_path, bad, _KEY, newest, StructType.fromDDL(_QUARANTINE_SCHEMA))
     return typed_deliveries(spark, table_path)
 
 
 def typed_deliveries(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed deliveries table at ``table_path``, one row per (source_file, line_no)."""
-    return read_merged(spark, table_path, _KEY, [F.col("source_file")], _typed_schema(spark)).select(
-        *[f.name for f in _typed_schema(spark).fields]
+    return read_merged(spark, table_path, _KEY, [F.col("source_file")], _typed_schema()).select(
+        *[f.name for f in _typed_schema().fields]
     )
 
 
@@ -296,7 +296,7 @@ def quarantined_deliveries(spark: SparkSession, quarantine_path: str) -> DataFra
     )
 
 
-def _typed_schema(spark: SparkSession) -> StructType:
+def _typed_schema() -> StructType:
     return StructType.fromDDL(_TYPED_SCHEMA)
 
 
