@@ -35,12 +35,14 @@ def start_bill_stream(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Start the stream of bill export files under ``source_dir``; returns the query.
 
     Files are read with the declared bills schema. With ``available_now``
     the query processes what has arrived and stops; otherwise it keeps
-    running. ``files_per_batch`` bounds a micro-batch.
+    running. ``files_per_batch`` bounds a micro-batch; the table is
+    compacted once ``compact_every`` batches are pending.
     """
     reader = spark.readStream.schema(schema_of("bills")).option("pathGlobFilter", file_glob)
     if files_per_batch:
@@ -51,7 +53,7 @@ def start_bill_stream(
         """Upsert one micro-batch: its newest export per check joins the table."""
         session = batch.sparkSession
         append_batch(session, table_path, latest_per_key(batch, ["bill_id"], _newest()), batch_id)
-        if pending_batches(session, table_path) >= COMPACT_EVERY:
+        if pending_batches(session, table_path) >= compact_every:
             compact(session, table_path, ["bill_id"], _newest(), schema_of("bills"))
 
     writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)

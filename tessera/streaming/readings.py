@@ -56,8 +56,13 @@ def start_hourly_stream(
     file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
-    """Start the hourly-statistics stream over reading files; returns the query."""
+    """Start the hourly-statistics stream over reading files; returns the query.
+
+    ``files_per_batch`` bounds a micro-batch; the table is compacted once
+    ``compact_every`` batches are pending.
+    """
     reader = spark.readStream.schema(schema_of("readings")).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -67,7 +72,7 @@ def start_hourly_stream(
         session = batch.sparkSession
         stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         append_batch(session, table_path, stamped, batch_id)
-        if pending_batches(session, table_path) >= COMPACT_EVERY:
+        if pending_batches(session, table_path) >= compact_every:
             compact(session, table_path, _KEY, _newest(), StructType.fromDDL(HOURLY_SCHEMA))
 
     writer = (

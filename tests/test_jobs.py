@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import checks, storage, trends, venues
+from tessera.operators.labels import row_position
 from tessera.plans.common import current_checks, table
 from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.schemas import schema_of
@@ -300,3 +301,33 @@ def test_partitioned_upserts_compact(spark, sf001):
     merged = read_merged(spark, path, ["bill_id"], newest, schema)
     expected = current_checks(bills)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+
+
+def test_streams_compact_across_a_restart(spark, sf001):
+    from tessera.plans import streams
+
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    for name, start, read, sql in (
+        ("bills", start_bill_stream, current_checks_table, storage.BILLS_CURRENT_UPSERT_SQL),
+        ("readings", start_hourly_stream, hourly_table, streams.READINGS_STREAM_HOURLY_SQL),
+    ):
+        staged, landing = os.path.join(work, name, "staged"), os.path.join(work, name, "landing")
+        os.makedirs(staged), os.makedirs(landing)
+        paths = _land(f"{sf001}/{name}.parquet", staged, 5, seed=6)
+        table_path, progress = os.path.join(work, name, "table"), os.path.join(work, name, "progress")
+        _stage(paths, landing, 3)
+        start(spark, landing, table_path, progress, files_per_batch=1, compact_every=2).awaitTermination()
+        _stage(paths, landing, 5)
+        start(spark, landing, table_path, progress, files_per_batch=1, compact_every=2).awaitTermination()
+        assert any(n.startswith("base=") for n in os.listdir(table_path))
+        assert_same_rows(read(spark, table_path), duckdb_result(sf001, sql))
+
+
+def test_row_position_with_identical_rows(spark):
+    # Ties only between identical rows: positions stay dense and unique.
+    rows = [(k % 7, "x") for k in range(200)]
+    df = spark.createDataFrame(rows, "k INT, s STRING")
+    got = row_position(df, ["k", "s"], partitions=4).collect()
+    assert sorted(r.pos for r in got) == list(range(200))
+    by_pos = [r.k for r in sorted(got, key=lambda r: r.pos)]
+    assert by_pos == sorted(by_pos)
