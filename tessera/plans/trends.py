@@ -316,3 +316,69 @@ c AS (SELECT venue_id, lower(regexp_replace(payment, '^\\s+|\\s+$', '', 'g')) AS
       FROM current_checks GROUP BY 1, 2)
 SELECT venue_id, payment, n_bills, n_bills / sum(n_bills) OVER (PARTITION BY venue_id) AS share FROM c
 """
+
+
+def late_export_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per venue and opening month: hours from a check's opening to its first
+    export, to measure till export delays.
+
+    Each check's first export is found by a per-check minimum (combined per
+    partition); lags are then averaged per venue and month.
+    """
+    from tessera.functions.temporal import epoch_micros
+
+    bills = table(spark, data_dir, "bills")
+    first = bills.groupBy("bill_id").agg(
+        F.min("exported_at").alias("first_export"),
+        F.min_by("opened_at", "exported_at").alias("opened_at"),
+        F.min_by("venue_id", "exported_at").alias("venue_id"),
+    )
+    lag = (epoch_micros(F.col("first_export")) - epoch_micros(F.col("opened_at"))) / F.lit(3_600_000_000.0)
+    return first.groupBy("venue_id", F.date_format("opened_at", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_bills"),
+        F.avg(lag).alias("mean_lag_hours"),
+        F.max(lag).alias("max_lag_hours"),
+    )
+
+
+LATE_EXPORT_LAG_SQL = """
+WITH f AS (SELECT bill_id, min(exported_at) AS first_export, arg_min(opened_at, exported_at) AS opened_at,
+                  arg_min(venue_id, exported_at) AS venue_id FROM bills GROUP BY bill_id)
+SELECT venue_id, strftime(opened_at, '%Y-%m') AS month, count(*) AS n_bills,
+       avg((epoch_us(first_export) - epoch_us(opened_at)) / 3600000000.0) AS mean_lag_hours,
+       max((epoch_us(first_export) - epoch_us(opened_at)) / 3600000000.0) AS max_lag_hours
+FROM f GROUP BY 1, 2
+"""
+
+
+def tip_rate_by_party_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median tip rate per venue and party-size band over current checks.
+
+    Bands are those of the party-size report (solo, pair, small, medium,
+    large; others NULL); checks without a tip rate are left out.
+    """
+    from tessera.operators.binning import cut_edges
+    from tessera.plans.checks import PARTY_EDGES, PARTY_LABELS
+
+    checks = _checks(spark, data_dir).select("venue_id", "party_size", tip_rate().alias("tip_rate"))
+    banded = cut_edges(checks, "party_size", PARTY_EDGES, labels=PARTY_LABELS, name="band")
+    rated = banded.where(F.col("tip_rate").isNotNull())
+    return rated.groupBy("venue_id", F.col("band_label").alias("band")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("tip_rate").alias("mean_tip_rate"),
+        F.median("tip_rate").alias("median_tip_rate"),
+    )
+
+
+TIP_RATE_BY_PARTY_BAND_SQL = f"""
+WITH {CURRENT_CHECKS_CTE},
+c AS (SELECT venue_id, {tip_rate_sql()} AS r,
+             CASE WHEN party_size > 0 AND party_size <= 1 THEN 'solo'
+                  WHEN party_size > 1 AND party_size <= 2 THEN 'pair'
+                  WHEN party_size > 2 AND party_size <= 4 THEN 'small'
+                  WHEN party_size > 4 AND party_size <= 6 THEN 'medium'
+                  WHEN party_size > 6 AND party_size <= 20 THEN 'large' END AS band
+      FROM current_checks)
+SELECT venue_id, band, count(*) AS n, avg(r) AS mean_tip_rate, median(r) AS median_tip_rate
+FROM c WHERE r IS NOT NULL GROUP BY 1, 2
+"""
