@@ -378,3 +378,33 @@ SELECT supplier, count(*) AS n_rows, avg(lead_hours) AS mean_lead_hours, min(lea
        max(lead_hours) AS max_lead_hours
 FROM d WHERE lead_hours IS NOT NULL GROUP BY supplier
 """
+
+
+def supplier_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier (trimmed, lower-cased) and delivery month: rows with a
+    readable unit cost and delivery date, and the median and mean unit cost.
+
+    Re-delivered files count once; the month is that of the parsed delivery
+    date.
+    """
+    d = _deliveries(spark, data_dir)
+    priced = d.select(
+        F.lower(strip_blank("supplier")).alias("supplier"),
+        F.trunc(F.to_date(parse_timestamp(F.col("delivered_text"), DELIVERY_DATE_FORMATS)), "month").alias("month"),
+        parse_decimal("unit_cost_text").alias("unit_cost"),
+    ).where(F.col("month").isNotNull() & F.col("unit_cost").isNotNull())
+    return priced.groupBy("supplier", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.median("unit_cost").alias("median_unit_cost"),
+        F.avg("unit_cost").alias("mean_unit_cost"),
+    )
+
+
+SUPPLIER_PRICE_TREND_SQL = f"""
+WITH d AS (SELECT lower({_strip_sql('supplier')}) AS supplier,
+                  CAST(date_trunc('month', CAST({_dates_sql('delivered_text')} AS TIMESTAMP)) AS DATE) AS month,
+                  {_decimal_sql('unit_cost_text')} AS unit_cost
+           FROM {_DISTINCT_SQL})
+SELECT supplier, month, count(*) AS n_rows, median(unit_cost) AS median_unit_cost, avg(unit_cost) AS mean_unit_cost
+FROM d WHERE month IS NOT NULL AND unit_cost IS NOT NULL GROUP BY 1, 2
+"""
