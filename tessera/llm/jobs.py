@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, fingerprints, packing, secret_scan, toxicity
+from tessera.llm import byte_bpe, fingerprints, packing, personal_data, quality, secret_scan, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,12 +32,16 @@ def span_text(spans: str, kinds: tuple[str, ...] | None = None) -> Column:
     return F.array_join(F.transform(chosen, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
 
+def count_kind(spans: str, kind: str) -> Column:
+    """How many spans are of one kind, as ``n_<kind>``."""
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts of the three basic kinds, their digest and all spans."""
     found = secret_scan.scan_versions(table(spark, data_dir, "documents"), secret_scan.new_ledger(spark))
     base = ("assign", "access", "hex")
-    count = lambda kind: F.size(F.filter("findings", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *map(count, base), F.sha2(span_text("findings", base), 256).alias("base_sha256"), span_text("findings").alias("spans"))
+    return found.select("doc_id", *(count_kind("findings", kind) for kind in base), F.sha2(span_text("findings", base), 256).alias("base_sha256"), span_text("findings").alias("spans"))
 
 
 def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +77,20 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
             fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
         )
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document, the fixed rule on repeats and length, and the verdict by adaptive limits."""
+    judged = quality.judge_quality(table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("usual")).alias("kept"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the four basic kinds, their digest and all spans."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents")).withColumnRenamed("spans", "found")
+    base = ("email", "ip", "card", "phone")
+    return found.select("doc_id", *(count_kind("found", kind) for kind in base), F.sha2(span_text("found", base), 256).alias("base_sha256"), span_text("found").alias("spans"))
