@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, fingerprints, packing, personal_data, quality, secret_scan, toxicity
+from tessera.llm import byte_bpe, fingerprints, packing, personal_data, quality, secret_scan, similarity_join, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,3 +94,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(table(spark, data_dir, "documents")).withColumnRenamed("spans", "found")
     base = ("email", "ip", "card", "phone")
     return found.select("doc_id", *(count_kind("found", kind) for kind in base), F.sha2(span_text("found", base), 256).alias("base_sha256"), span_text("found").alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the component of documents that share at least 85 % of their four-word shingles."""
+    return similarity_join.join_similar(table(spark, data_dir, "documents"))
