@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, fingerprints, packing, personal_data, quality, secret_scan, similarity_join, toxicity
+from tessera.llm import byte_bpe, fingerprints, language_model, packing, personal_data, quality, secret_scan, similarity_join, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the component of documents that share at least 85 % of their four-word shingles."""
     return similarity_join.join_similar(table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 chance under a model of nine tenths of the documents, beside smoothed word counts."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = language_model.train_language_model(docs.where(~held_out))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
