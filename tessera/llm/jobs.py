@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, fingerprints, language_model, packing, personal_data, quality, secret_scan, similarity_join, toxicity
+from tessera.llm import byte_bpe, fingerprints, language_model, line_dedup, packing, personal_data, quality, secret_scan, similarity_join, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -108,3 +108,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_model.train_language_model(docs.where(~held_out))
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_line_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of lines and the places of those that repeat a line elsewhere."""
+    found = line_dedup.repeated_lines(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), F.array_sort(F.transform("repeated", lambda x: x["at"])).alias("repeated"))

@@ -114,8 +114,10 @@ def new_ledger(spark) -> str:
     return work_folder(spark, "secret-ledger")
 
 
-def redact(text: str, findings: list, mark: str = "[secret]") -> str:
+def redact(text: str | None, findings: list | None, mark: str = "[secret]") -> str | None:
     """The text with every found span, overlapping ones taken together, replaced by ``mark``."""
+    if not text or not findings:
+        return text
     out, end = [], 0
     for finding in sorted(findings, key=lambda x: (x["start"], x["end"])):
         if finding["start"] >= end:
