@@ -220,7 +220,8 @@ def join_similar(docs: DataFrame, percent: int = 85, words: int = 4, id_column:
     fewer words is one shingle; null and empty texts have none and stand
     alone. A row without an id takes part but lends no id to its component. Groups of candidates are compared in blocks of bounded size.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each range of shingles names every set it meets, so fewer ranges than partitions send less.
+    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     packed = rows.mapInArrow(_pack_sets(parts, words), _PACKED)
     shared = packed.groupBy("part").applyInArrow(_share(parts), _PACKED)
