@@ -26,7 +26,7 @@ START, END = np.uint64(1), np.uint64(2)
 _PACKED = "part int, kind int, contexts binary, runs binary, words binary, counts binary"
 _KINDS = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
 _PAIRS, _LEFTS, _TOTALS = range(3)
-_HELD_TOKENS = 3_000_000
+_HELD_TOKENS = 1_500_000
 _U40 = np.uint64((1 << 40) - 1)
 
 

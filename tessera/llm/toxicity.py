@@ -47,7 +47,7 @@ def ngram_slots(text: str | None, sizes: tuple[int, ...], bits: int) -> np.ndarr
 
 def fit_toxicity(
     labelled: DataFrame,
-    max_rows: int = 8000,
+    max_rows: int = 2500,
     sizes: tuple[int, ...] = (6, 8),
     bits: int = 21,
     features: int = 20_000,
@@ -75,16 +75,16 @@ def fit_toxicity(
     if not 0 < toxic < len(label):
         share = (toxic + 1e-3) / (len(label) + 2e-3)
         return ToxicityModel(np.zeros(1 << bits, np.float32), float(np.log(share / (1 - share))), sizes, bits)
-    column = np.concatenate(grams)
-    row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-    with_toxic = np.bincount(column, label[row], 1 << bits)
-    seen = np.bincount(column, minlength=1 << bits)
+    seen, with_toxic = np.zeros(1 << bits, np.int32), np.zeros(1 << bits, np.int32)
+    for slots_of, is_toxic in zip(grams, label > 0):
+        seen[slots_of] += 1
+        with_toxic[slots_of] += is_toxic
     ratio = np.log((with_toxic + 1) / (toxic + 2)) - np.log((seen - with_toxic + 1) / (len(label) - toxic + 2))
     chosen = np.argsort(-np.abs(ratio) * np.sqrt(seen), kind="stable")[:features]
-    place = np.full(1 << bits, -1)
+    place = np.full(1 << bits, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    keep = place[column] >= 0
-    row, column = row[keep], place[column[keep]]
+    held = [x[x >= 0] for x in (place[g] for g in grams)]
+    row, column = np.repeat(np.arange(len(held)), [len(x) for x in held]), np.concatenate(held)
     scale = ratio[chosen]
     weight, intercept = _fit_logistic(row, column, scale, label, penalty)
     weights = np.zeros(1 << bits, np.float32)
@@ -130,7 +130,7 @@ def _fit_logistic(
     return weight[:-1], float(weight[-1])
 
 
-def sample_labels(labels: DataFrame, max_rows: int = 8000, id_column: str = "doc_id", label_column: str = "toxic") -> DataFrame:
+def sample_labels(labels: DataFrame, max_rows: int = 2500, id_column: str = "doc_id", label_column: str = "toxic") -> DataFrame:
     """At most ``max_rows`` labelled ids of each class, spread evenly by a hash of the id."""
     rows = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("toxic")).where(F.col(id_column).isNotNull())
     pick = lambda label: rows.where(F.col("toxic") == label).orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
