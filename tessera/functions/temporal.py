@@ -109,5 +109,5 @@ def parse_duration_micros(text: Column | str, units: dict[str, int] | None = Non
     factor = F.coalesce(*[F.when(unit == F.lit(k), F.lit(v)) for k, v in table.items()])
     with_unit = F.when(t.rlike(_DURATION_TEXT), F.try_multiply(amount.try_cast("bigint"), factor))
     nanos = t.try_cast("bigint")
-    bare = F.when(t.rlike(r"^[+-]?[0-9]+$"), ((nanos - nanos % F.lit(1000)) / F.lit(1000)).cast("bigint"))
+    bare = F.when(t.rlike(r"^[+-]?[0-9]+$"), F.call_function("div", nanos, F.lit(1000)))
     return F.coalesce(with_unit, bare)

@@ -26,25 +26,16 @@ def _clean(df: DataFrame, col: str) -> Column:
     return F.when(missing_flag(df, col), F.lit(None)).otherwise(F.col(col))
 
 
-# Exact sums of amounts: decimal with ten places, wide enough for any money total.
-MONEY_DECIMAL = "decimal(38,10)"
-
-
-def money_sum(value: Column) -> Column:
-    """Exact sum of an amount column, 0 when nothing is present, as DOUBLE.
-
-    NaN, infinities and amounts beyond the decimal's range count as missing.
-    """
-    return F.coalesce(F.sum(value.try_cast(MONEY_DECIMAL)), F.lit(0)).cast("double")
+def total(value: Column) -> Column:
+    """Sum of a DOUBLE column without its NaN values, 0 when nothing is present."""
+    return F.coalesce(F.sum(F.nanvl(value, F.lit(None).cast("double"))), F.lit(0.0))
 
 
 def agg_expr(df: DataFrame, func: str, col: str | None, order_by: Sequence[Column | str] = ()) -> Column:
     """One aggregate with missing-value rules: NULL and NaN are skipped.
 
     ``size`` counts rows; ``count`` present values; ``sum`` is 0 when no
-    value is present; ``money_sum`` is the same sum computed exactly in
-    DECIMAL(38,10) and returned as DOUBLE, so it does not depend on the
-    order in which partitions are combined (for amounts below 10^28); ``mean``, ``min``, ``max``, ``median``, ``std`` and
+    value is present; ``mean``, ``min``, ``max``, ``median``, ``std`` and
     ``var`` (sample, NULL under two values) are NULL then; ``nunique``
     counts distinct present values; ``first``/``last`` take the value of the
     first/last row in ``order_by`` order, even when it is missing.
@@ -58,8 +49,6 @@ def agg_expr(df: DataFrame, func: str, col: str | None, order_by: Sequence[Colum
         return F.count(v)
     if func == "sum":
         return F.coalesce(F.sum(v), F.lit(0).cast(df.schema[col].dataType))
-    if func == "money_sum":
-        return money_sum(v)
     if func == "mean":
         return F.avg(v)
     if func == "min":

@@ -62,7 +62,8 @@ def cut_edges(
 
     Adds ``name`` (the bin number from 0), ``{name}_left`` and
     ``{name}_right`` (its edges), and with ``labels`` a ``{name}_label``
-    column. Bins are closed on the right (``right=True``) or the left.
+    column. Bins are closed on the right (``right=True``) or the left;
+    ``include_lowest`` adds the least edge to the first bin of the former.
     Values outside every bin, NULL and NaN give NULL.
     """
     if list(edges) != sorted(edges) or len(set(edges)) != len(edges):
@@ -70,7 +71,7 @@ def cut_edges(
     if labels is not None and len(labels) != len(edges) - 1:
         raise ValueError("one label per bin")
     x = F.when(missing_flag(df, col), F.lit(None)).otherwise(F.col(col))
-    b = _bin_expr(x, edges, right, include_lowest)
+    b = _bin_expr(x, edges, right, include_lowest and right)
     lefts = F.array(*[F.lit(float(e)) for e in edges[:-1]])
     rights = F.array(*[F.lit(float(e)) for e in edges[1:]])
     out = df.withColumn(name, b).withColumns(

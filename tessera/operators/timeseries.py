@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.missing import missing_flag
 from tessera.functions.temporal import epoch_micros, ntz, round_to_step
-from tessera.operators.aggregate import MONEY_DECIMAL, agg_expr
+from tessera.operators.aggregate import agg_expr
 from tessera.operators.missing import fill_directional
 
 _M = "_tessera_micros"
@@ -71,7 +71,8 @@ def date_range(
             if t1 is None:
                 raise ValueError("need end or periods")
             periods = (t1.year - t0.year) * 12 + (t1.month - t0.month) + 1
-        base = F.timestamp_add("MONTH", F.col("id").cast("int"), ntz(t0.replace(day=1)))
+        ahead = int(freq == "MS" and t0.day > 1)
+        base = F.timestamp_add("MONTH", F.col("id").cast("int") + ahead, ntz(t0.replace(day=1)))
         ts = base if freq == "MS" else F.last_day(base).cast("timestamp_ntz")
         out = spark.range(periods).select(ts.alias(name))
         if t1 is not None:
@@ -136,7 +137,7 @@ def resample(
     zero = {
         n: F.coalesce(F.col(n), F.lit(0))
         for n, (f, _) in aggs.items()
-        if f in ("size", "count", "sum", "money_sum")
+        if f in ("size", "count", "sum")
     }
     return periods.join(stats, [*by, label], "left").withColumns(zero)
 
@@ -277,7 +278,7 @@ def rolling_time(
     """Aggregates over the time frame ``(t - window, t]`` of each row, per group.
 
     Rows with equal times share a frame. Aggregates are ``size``, ``count``,
-    ``sum``, ``money_sum``, ``mean``, ``min``, ``max`` with the missing-value rules of
+    ``sum``, ``mean``, ``min``, ``max`` with the missing-value rules of
     :func:`tessera.operators.aggregate.agg_expr`.
 
     The window is partitioned by group *and* time bucket (width
@@ -305,8 +306,6 @@ def rolling_time(
             exprs[name] = F.count(v).over(w)
         elif f == "sum":
             exprs[name] = F.coalesce(F.sum(v).over(w), F.lit(0).cast(df.schema[c].dataType))
-        elif f == "money_sum":
-            exprs[name] = F.coalesce(F.sum(v.try_cast(MONEY_DECIMAL)).over(w), F.lit(0)).cast("double")
         elif f in ("mean", "min", "max"):
             exprs[name] = {"mean": F.avg, "min": F.min, "max": F.max}[f](v).over(w)
         else:

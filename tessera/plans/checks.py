@@ -31,7 +31,7 @@ from tessera.operators.timeseries import shift_dates
 from tessera.plans.common import (
     CURRENT_CHECKS_CTE,
     current_checks,
-    money_sum_sql,
+    total_sql,
     nan_null_sql,
     table,
     tip_rate,
@@ -282,11 +282,11 @@ def bills_every_nth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every thousandth bill row by position in (bill_id, exported_at) order."""
     bills = table(spark, data_dir, "bills").select(*BILL_ORDER, "venue_id", "total_bill")
     taken = take_positions(bills, BILL_ORDER, start=0, step=1000)
-    return nan_to_null(taken.select("pos", "bill_id", "exported_at", "venue_id", "total_bill"))
+    return taken.select("pos", "bill_id", "exported_at", "venue_id", "total_bill")
 
 
-BILLS_EVERY_NTH_SQL = f"""
-SELECT pos, bill_id, exported_at, venue_id, {nan_null_sql('total_bill')} AS total_bill FROM (
+BILLS_EVERY_NTH_SQL = """
+SELECT pos, bill_id, exported_at, venue_id, total_bill FROM (
   SELECT row_number() OVER (ORDER BY bill_id, exported_at) - 1 AS pos, * FROM bills)
 WHERE pos % 1000 = 0
 """
@@ -333,7 +333,7 @@ def venue_bill_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "size": ("size", None),
             "n": ("count", "total_bill"),
-            "sum_total": ("money_sum", "total_bill"),
+            "sum_total": ("sum", "total_bill"),
             "mean_total": ("mean", "total_bill"),
             "min_total": ("min", "total_bill"),
             "max_total": ("max", "total_bill"),
@@ -359,7 +359,7 @@ ends AS (
     last_value(t) OVER (PARTITION BY venue_id ORDER BY opened_at, bill_id
       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS last_total
   FROM c)
-SELECT c.venue_id, count(*) AS size, count(t) AS n, {money_sum_sql('t')} AS sum_total,
+SELECT c.venue_id, count(*) AS size, count(t) AS n, {total_sql('t')} AS sum_total,
        avg(t) AS mean_total, min(t) AS min_total, max(t) AS max_total,
        stddev_samp(t) AS std_total, var_samp(t) AS var_total, median(t) AS median_total,
        count(DISTINCT server_id) AS n_servers, any_value(ends.first_total) AS first_total,
@@ -474,12 +474,11 @@ FROM bills
 def bill_column_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills with tip_rate inserted at position 7, right after tip."""
     bills = table(spark, data_dir, "bills")
-    return nan_to_null(insert_column(bills, 7, "tip_rate", tip_rate()))
+    return insert_column(bills, 7, "tip_rate", tip_rate())
 
 
 BILL_COLUMN_INSERT_SQL = f"""
-SELECT bill_id, venue_id, server_id, opened_at, closed_at, {nan_null_sql('total_bill')} AS total_bill,
-       {nan_null_sql('tip')} AS tip, {tip_rate_sql()} AS tip_rate, smoker, time, day, party_size,
+SELECT bill_id, venue_id, server_id, opened_at, closed_at, total_bill, tip, {tip_rate_sql()} AS tip_rate, smoker, time, day, party_size,
        payment, exported_at, note
 FROM bills
 """

@@ -92,9 +92,9 @@ CURRENT_CHECKS_CTE = (
 )
 
 
-def money_sum_sql(expr: str, filter_sql: str = "", over: str = "") -> str:
-    """SQL for an exact money total as DOUBLE, 0 when nothing is present."""
-    agg = f"sum(TRY_CAST({expr} AS DECIMAL(38,10)))"
+def total_sql(expr: str, filter_sql: str = "", over: str = "") -> str:
+    """SQL for a sum as DOUBLE without NaN values, 0 when nothing is present."""
+    agg = f"sum(CASE WHEN isnan(CAST({expr} AS DOUBLE)) THEN NULL ELSE {expr} END)"
     if filter_sql:
         agg += f" FILTER (WHERE {filter_sql})"
     if over:

@@ -12,12 +12,12 @@ from tessera.functions.numeric import DECIMAL_TEXT, parse_decimal, strip_blank
 from tessera.functions.temporal import from_epoch_seconds, parse_duration_micros, parse_timestamp
 from tessera.operators.convert import to_numeric
 from tessera.operators.joins import aligned_arithmetic, merge
-from tessera.operators.aggregate import groupby_aggregate, money_sum
+from tessera.operators.aggregate import groupby_aggregate, total
 from tessera.plans.common import (
     CURRENT_CHECKS_CTE,
     current_checks,
     distinct_deliveries,
-    money_sum_sql,
+    total_sql,
     nan_null_sql,
     table,
     venue_from_code,
@@ -158,23 +158,23 @@ FROM deliveries d JOIN venues v ON ({_venue_sql('d.venue_code')}) = v.venue_id
 def revenue_minus_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check revenue minus delivery cost per venue, aligned by venue, 0 for a missing side."""
     checks = current_checks(table(spark, data_dir, "bills"))
-    revenue = groupby_aggregate(checks, ["venue_id"], {"revenue": ("money_sum", "total_bill")})
+    revenue = groupby_aggregate(checks, ["venue_id"], {"revenue": ("sum", "total_bill")})
     d = _deliveries(spark, data_dir).select(
         venue_from_code("venue_code").alias("venue_id"),
         (parse_decimal("qty_text") * parse_decimal("unit_cost_text")).alias("line_cost"),
     )
     cost = d.where(F.col("venue_id").isNotNull() & F.col("line_cost").isNotNull()).groupBy("venue_id").agg(
-        money_sum(F.col("line_cost")).alias("cost")
+        total(F.col("line_cost")).alias("cost")
     )
     return aligned_arithmetic(revenue, cost, ["venue_id"], "revenue", "cost", "-", "margin", fill_value=0.0)
 
 
 REVENUE_MINUS_COST_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
-r AS (SELECT venue_id, {money_sum_sql(nan_null_sql('total_bill'))} AS revenue FROM current_checks GROUP BY 1),
+r AS (SELECT venue_id, {total_sql(nan_null_sql('total_bill'))} AS revenue FROM current_checks GROUP BY 1),
 d AS (SELECT {_venue_sql('venue_code')} AS venue_id,
              ({_decimal_sql('qty_text')}) * ({_decimal_sql('unit_cost_text')}) AS line_cost FROM {_DISTINCT_SQL}),
-c AS (SELECT venue_id, {money_sum_sql('line_cost')} AS cost FROM d
+c AS (SELECT venue_id, {total_sql('line_cost')} AS cost FROM d
       WHERE venue_id IS NOT NULL AND line_cost IS NOT NULL GROUP BY 1)
 SELECT coalesce(r.venue_id, c.venue_id) AS venue_id, r.revenue, c.cost,
        coalesce(r.revenue, 0) - coalesce(c.cost, 0) AS margin

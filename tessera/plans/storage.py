@@ -13,7 +13,7 @@ from tessera.functions.temporal import ntz
 from tessera.operators.profile import table_shape
 from tessera.plans.common import table
 from tessera.sources.schemas import schema_of
-from tessera.sources.tables import save_table, work_folder
+from tessera.sources.tables import path_exists, save_table, work_folder
 from tessera.sources.deltas import read_merged, upsert
 
 # The eight exports of the data set, in report order.
@@ -35,14 +35,15 @@ def load_bill_store(spark: SparkSession, path: str, month: str | None = None) ->
 
     A month is read from its own folder (with the store as base path, so
     the partition columns keep their values): other months are neither
-    listed nor read. Columns and types are those of bills.
+    listed nor read, and a month without bills gives no rows. Columns and types are those of bills.
     """
     schema = StructType([*schema_of("bills").fields, StructField("opened_month", StringType())])
     reader = spark.read.schema(schema)
     if month is None:
         store = reader.parquet(path)
     else:
-        store = reader.option("basePath", path).parquet(f"{path}/opened_month={month}")
+        folder = f"{path}/opened_month={month}"
+        store = reader.option("basePath", path).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
     return store.select(*[f.name for f in schema_of("bills").fields])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.sources.tables import work_folder
+from tessera.sources.tables import export_files, work_folder
 from tessera.streaming.checks import current_checks_table, start_bill_stream
 from tessera.streaming.readings import hourly_table, start_hourly_stream
 
@@ -13,9 +13,8 @@ from tessera.streaming.readings import hourly_table, start_hourly_stream
 def bills_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bill exports read as a stream and folded into the current-check table."""
     work = work_folder(spark, "bill-stream")
-    query = start_bill_stream(
-        spark, data_dir, f"{work}/table", f"{work}/progress", file_glob="bills.parquet"
-    )
+    folder, files = export_files(spark, data_dir, "bills")
+    query = start_bill_stream(spark, folder, f"{work}/table", f"{work}/progress", file_glob=files)
     query.awaitTermination()
     return current_checks_table(spark, f"{work}/table")
 
@@ -28,9 +27,8 @@ SELECT * FROM bills QUALIFY row_number() OVER (PARTITION BY bill_id ORDER BY exp
 def readings_stream_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fridge readings streamed into hourly statistics per sensor."""
     work = work_folder(spark, "reading-stream")
-    query = start_hourly_stream(
-        spark, data_dir, f"{work}/table", f"{work}/progress", file_glob="readings.parquet"
-    )
+    folder, files = export_files(spark, data_dir, "readings")
+    query = start_hourly_stream(spark, folder, f"{work}/table", f"{work}/progress", file_glob=files)
     query.awaitTermination()
     return hourly_table(spark, f"{work}/table")
 

@@ -20,7 +20,7 @@ from tessera.operators.timeseries import FIXED_FREQ_MICROS, grid, rolling_time,
 from tessera.plans.common import (
     CURRENT_CHECKS_CTE,
     current_checks,
-    money_sum_sql,
+    total_sql,
     nan_null_sql,
     table,
     tip_rate,
@@ -69,7 +69,7 @@ def venue_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checks = _checks(spark, data_dir).withColumn("day", F.to_date("opened_at"))
     daily = groupby_aggregate(
-        checks, ["venue_id", "day"], {"n_bills": ("size", None), "revenue": ("money_sum", "total_bill")}
+        checks, ["venue_id", "day"], {"n_bills": ("size", None), "revenue": ("sum", "total_bill")}
     )
     bounds = daily.groupBy("venue_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = grid(bounds, "lo", "hi", "day", by=["venue_id"])
@@ -94,7 +94,7 @@ def venue_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 VENUE_DAILY_TREND_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
 c AS (SELECT venue_id, CAST(opened_at AS DATE) AS day, {nan_null_sql('total_bill')} AS t FROM current_checks),
-daily AS (SELECT venue_id, day, count(*) AS n_bills, {money_sum_sql('t')} AS revenue FROM c GROUP BY 1, 2),
+daily AS (SELECT venue_id, day, count(*) AS n_bills, {total_sql('t')} AS revenue FROM c GROUP BY 1, 2),
 b AS (SELECT venue_id, min(day) AS lo, max(day) AS hi FROM daily GROUP BY 1),
 d AS (SELECT venue_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
 f AS (SELECT d.venue_id, d.day, coalesce(daily.n_bills, 0) AS n_bills, coalesce(daily.revenue, 0) AS revenue
@@ -115,7 +115,7 @@ def venue_rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
         checks,
         "opened_at",
         FIXED_FREQ_MICROS["d"],
-        {"bills_24h": ("size", None), "revenue_24h": ("money_sum", "total_bill")},
+        {"bills_24h": ("size", None), "revenue_24h": ("sum", "total_bill")},
         by=["venue_id"],
     )
     return rolled.select("bill_id", "venue_id", "opened_at", "bills_24h", "revenue_24h")
@@ -124,7 +124,7 @@ def venue_rolling_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 VENUE_ROLLING_24H_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
 c AS (SELECT bill_id, venue_id, opened_at, {nan_null_sql('total_bill')} AS t FROM current_checks)
-SELECT bill_id, venue_id, opened_at, count(*) OVER w AS bills_24h, {money_sum_sql('t', over='w')} AS revenue_24h
+SELECT bill_id, venue_id, opened_at, count(*) OVER w AS bills_24h, {total_sql('t', over='w')} AS revenue_24h
 FROM c
 WINDOW w AS (PARTITION BY venue_id ORDER BY opened_at
              RANGE BETWEEN to_microseconds(86399999999) PRECEDING AND CURRENT ROW)
@@ -184,13 +184,13 @@ FROM c LEFT JOIN s ON c.venue_id = s.venue_id
 def venue_revenue_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each venue's revenue scaled to 0..100 between the least and greatest venue."""
     checks = _checks(spark, data_dir)
-    revenue = groupby_aggregate(checks, ["venue_id"], {"revenue": ("money_sum", "total_bill")})
+    revenue = groupby_aggregate(checks, ["venue_id"], {"revenue": ("sum", "total_bill")})
     return bar_scale(revenue, "revenue", name="bar", width=100.0)
 
 
 VENUE_REVENUE_BARS_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
-r AS (SELECT venue_id, {money_sum_sql(nan_null_sql('total_bill'))} AS revenue FROM current_checks GROUP BY 1),
+r AS (SELECT venue_id, {total_sql(nan_null_sql('total_bill'))} AS revenue FROM current_checks GROUP BY 1),
 m AS (SELECT min(revenue) AS lo, max(revenue) AS hi FROM r)
 SELECT venue_id, revenue, CASE WHEN hi = lo THEN NULL ELSE 100 * (revenue - lo) / (hi - lo) END AS bar
 FROM r CROSS JOIN m

@@ -15,7 +15,7 @@ from tessera.operators.aggregate import groupby_aggregate, level_aggregate
 from tessera.operators.joins import concat_columns, merge, sized_broadcast
 from tessera.operators.labels import cross_section, get_by_label, row_position, set_axis, take_labels
 from tessera.operators.reshape import transpose
-from tessera.plans.common import CURRENT_CHECKS_CTE, WEEKDAYS, current_checks, money_sum_sql, nan_null_sql, table
+from tessera.plans.common import CURRENT_CHECKS_CTE, WEEKDAYS, current_checks, total_sql, nan_null_sql, table
 
 # New site codes for the venue list: 'S' and the 1-based position in four digits.
 SITE_CODES = [f"S{i:04d}" for i in range(1, 241)]
@@ -157,14 +157,14 @@ def region_city_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     per_venue = groupby_aggregate(
         checks,
         ["venue_id"],
-        {"n_bills": ("size", None), "revenue": ("money_sum", "total_bill"), "tips": ("money_sum", "tip")},
+        {"n_bills": ("size", None), "revenue": ("sum", "total_bill"), "tips": ("sum", "tip")},
     )
     venues = table(spark, data_dir, "venues").select("venue_id", "city", "region")
     labelled = per_venue.join(sized_broadcast(venues), "venue_id", "inner")
     rolled = level_aggregate(
         labelled,
         ["region", "city", "venue_id"],
-        {"n_bills": ("sum", "n_bills"), "revenue": ("money_sum", "revenue"), "tips": ("money_sum", "tips")},
+        {"n_bills": ("sum", "n_bills"), "revenue": ("sum", "revenue"), "tips": ("sum", "tips")},
         subtotals=True,
     )
     return rolled.select(
@@ -177,7 +177,7 @@ WITH {CURRENT_CHECKS_CTE},
 c AS (SELECT v.region, v.city, c.venue_id, {nan_null_sql('c.total_bill')} AS t, {nan_null_sql('c.tip')} AS p
       FROM current_checks c JOIN venues v ON c.venue_id = v.venue_id)
 SELECT CAST(CASE grouping(region, city, venue_id) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END AS INTEGER) AS level,
-       region, city, venue_id, count(*) AS n_bills, {money_sum_sql('t')} AS revenue, {money_sum_sql('p')} AS tips
+       region, city, venue_id, count(*) AS n_bills, {total_sql('t')} AS revenue, {total_sql('p')} AS tips
 FROM c GROUP BY ROLLUP (region, city, venue_id)
 """
 

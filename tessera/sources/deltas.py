@@ -39,11 +39,12 @@ def _committed_attempts(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _layout(spark: SparkSession, path: str) -> tuple[tuple[int, str] | None, list[tuple[int, list[str]]]]:
-    bases, deltas = [], []
+    bases: list[tuple[int, str]] = []
+    deltas = []
     for name in list_folder(spark, path):
         m = _BASE.match(name)
-        if m and path_exists(spark, f"{path}/{name}/_SUCCESS"):
-            bases.append((int(m.group(1)), f"{path}/{name}"))
+        if m:
+            bases += [(int(m.group(1)), attempt) for attempt in _committed_attempts(spark, f"{path}/{name}")]
         m = _DELTA.match(name)
         if m:
             attempts = _committed_attempts(spark, f"{path}/{name}")
@@ -70,8 +71,9 @@ def append_batch(
 
 
 def next_batch_id(spark: SparkSession, path: str) -> int:
-    """One more than the greatest batch id written so far (0 for a new table)."""
-    ids = [int(m.group(1)) for name in list_folder(spark, path) for m in [_DELTA.match(name)] if m]
+    """One more than the greatest batch id written so far, also one only a base still holds (0 for a new table)."""
+    names = list_folder(spark, path)
+    ids = [int(m.group(1)) for name in names for m in [_DELTA.match(name) or _BASE.match(name)] if m]
     return max(ids) + 1 if ids else 0
 
 
@@ -90,9 +92,9 @@ def upsert(
     Every ``compact_every`` batches the table is compacted. Returns the
     batch id used.
     """
-    batch_id = next_batch_id(spark, path)
     newest = latest_per_key(batch, keys, newest_first)
-    append_batch(spark, path, newest, batch_id, partition_by)
+    while not append_batch(spark, path, newest, batch_id := next_batch_id(spark, path), partition_by):
+        pass  # another load took this batch id first
     if pending_batches(spark, path) >= compact_every:
         compact(spark, path, keys, newest_first, schema, partition_by)
     return batch_id
@@ -136,5 +138,5 @@ def compact(
         return None
     last = deltas[-1][0]
     merged = read_merged(spark, path, keys, newest_first, schema)
-    save_table(merged, f"{path}/base={last:012d}", list(partition_by or []))
+    save_table(merged, f"{path}/base={last:012d}/attempt={uuid.uuid4().hex}", list(partition_by or []))
     return last

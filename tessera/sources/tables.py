@@ -113,3 +113,10 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def export_files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that reach the export ``name``, be it one Parquet file or a folder of them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (f"{data_dir}/{name}.parquet", "*.parquet") if fs.getFileStatus(path).isDirectory() else (data_dir, f"{name}.parquet")

@@ -1,36 +1,28 @@
-"""Fridge readings as a stream, kept as hourly statistics per sensor.
-
-Repeated readings are dropped with streaming de-duplication on (sensor_id,
-read_at); hours are aggregated in state, so a reading arriving late, however
-late, updates its own hour. Each trigger's updated hours are appended once
-under the batch id (:mod:`tessera.sources.deltas`); reading keeps, per sensor
-and hour, the row of the latest batch, so the newest state of an hour wins
-and a replayed batch adds nothing. At scale the state store should be
-RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+"""Fridge readings as a stream, kept so that hourly statistics can be read at any time.
+
+Each trigger appends its distinct readings once, under the batch id, to a
+table keyed by sensor and reading time (:mod:`tessera.sources.deltas`). Hours
+are aggregated when they are read, so a late reading counts in its own hour
+however late it is. The stream keeps no state: a replayed batch adds nothing,
+and a restart needs only the saved progress.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tessera.functions.missing import is_missing
 from tessera.functions.temporal import hour_start
+from tessera.operators.latest import latest_per_key
 from tessera.sources.schemas import schema_of
 from tessera.sources.deltas import append_batch, compact, pending_batches, read_merged
 
 # Batches appended before they are folded into a new base.
 COMPACT_EVERY = 20
 
-HOURLY_SCHEMA = (
-    "sensor_id BIGINT, hour_start TIMESTAMP_NTZ, n_readings BIGINT, n_valid BIGINT, "
-    "mean_temp_c DOUBLE, min_temp_c DOUBLE, max_temp_c DOUBLE, batch_id BIGINT"
-)
-
-
 def hourly_statistics(readings: DataFrame) -> DataFrame:
-    """Hourly statistics per sensor over distinct readings (batch or streaming)."""
+    """Hourly statistics per sensor over distinct readings."""
     valid = ~is_missing(F.col("temp_c"), readings.schema["temp_c"].dataType)
     t = F.when(valid, F.col("temp_c"))
     return (
@@ -66,34 +58,28 @@ def start_hourly_stream(
     reader = spark.readStream.schema(schema_of("readings")).option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    hourly = hourly_statistics(reader.parquet(source_dir))
+    stream = reader.parquet(source_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        append_batch(session, table_path, stamped, batch_id)
+        append_batch(session, table_path, latest_per_key(batch, _KEY, _newest()), batch_id)
         if pending_batches(session, table_path) >= compact_every:
-            compact(session, table_path, _KEY, _newest(), StructType.fromDDL(HOURLY_SCHEMA))
+            compact(session, table_path, _KEY, _newest(), schema_of("readings"))
 
-    writer = (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(fold)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-_KEY = ["sensor_id", "hour_start"]
+_KEY = ["sensor_id", "read_at"]
 
 
 def _newest():
-    return [F.col("batch_id").desc()]
+    return [F.col("received_at").desc()]
 
 
 def hourly_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The hourly table as the stream has left it, without the batch number."""
-    current = read_merged(spark, table_path, _KEY, _newest(), StructType.fromDDL(HOURLY_SCHEMA))
-    return current.select(
+    """Hourly statistics over all readings that the stream has stored."""
+    return hourly_statistics(read_merged(spark, table_path, _KEY, _newest(), schema_of("readings"))).select(
         "sensor_id", "hour_start", "n_readings", "n_valid", "mean_temp_c", "min_temp_c", "max_temp_c"
     )

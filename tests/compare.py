@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result; NaN and NULL differ."""
 
 from __future__ import annotations
 
@@ -19,15 +19,13 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    return con.execute(sql).to_arrow_table().to_pandas(types_mapper=pd.ArrowDtype)
 
 
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
         return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
@@ -38,8 +36,6 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime.combine(v, datetime.time())
-    if isinstance(v, float) and math.isnan(v):
-        return None
     return v
 
 
@@ -59,14 +55,14 @@ def _same(a, b) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+            return math.isnan(a) and math.isnan(b) or math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
         except (TypeError, ValueError):
             return False
     return a == b
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
-    got = spark_df.toPandas()
+    got = spark_df.toArrow().to_pandas(types_mapper=pd.ArrowDtype)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = sorted(_rows(got), key=_key), sorted(_rows(expected), key=_key)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
