@@ -11,8 +11,7 @@ from tessera.llm.storage import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, trained on the labelled ones, doesn't find toxic."""
-    labels = toxicity.sample_labels(jobs.table(spark, sf_dir, "labels"))
-    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
+    model = toxicity.fit_toxicity(docs, jobs.table(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, model, output="__toxicity").where(F.col("__toxicity") < 0.7).drop("__toxicity")
 
 

@@ -55,8 +55,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the held-out third of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = toxicity.sample_labels(table(spark, data_dir, "labels").where(~held_out))
-    model = toxicity.fit_toxicity(docs.join(F.broadcast(labels), "doc_id"))
+    model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

@@ -7,7 +7,6 @@ logistic regression then weighs the scaled features.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import stored
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -46,50 +47,55 @@ def ngram_slots(text: str | None, sizes: tuple[int, ...], bits: int) -> np.ndarr
 
 
 def fit_toxicity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     max_rows: int = 2500,
     sizes: tuple[int, ...] = (6, 8),
     bits: int = 21,
     features: int = 20_000,
     penalty: float = 0.3,
+    id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Train on labelled texts, at most ``max_rows`` of each class.
+    """Train on the texts of at most ``max_rows`` labelled documents of each class.
 
-    ``labelled`` should already hold no more rows than that (see
-    ``sample_labels``); the limit is applied again so that what reaches the
-    driver is bounded. Rows without a label are left out. With fewer than two
-    classes every text gets the share of toxic rows as its score.
+    Spark counts the n-grams of that sample and picks the ``features`` most
+    telling ones; only these reach the driver, where the regression is fitted.
+    Rows without a label are left out. With fewer than two classes every text
+    gets the share of toxic rows as its score.
     """
-    rows = labelled.select(F.col(label_column).cast("int").alias("label"), F.col(text_column).alias("text")).where("label IN (0, 1)")
-
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "slots": [ngram_slots(t, sizes, bits).tobytes() for t in batch["text"]]})
-
-    found = rows.limit(2 * max_rows).mapInPandas(slots, "label int, slots binary").toPandas()
-    label = found["label"].to_numpy(np.float64)
-    grams = [np.frombuffer(x, np.uint32) for x in found["slots"]]
-    toxic = label.sum()
-    if not 0 < toxic < len(label):
-        share = (toxic + 1e-3) / (len(label) + 2e-3)
+
+    @F.pandas_udf("array<int>")
+    def slots(texts: pd.Series) -> pd.Series:
+        return pd.Series([ngram_slots(text, sizes, bits).astype(np.int32) for text in texts], dtype=object)
+
+    sample = sample_labels(labels, max_rows, id_column, label_column)
+    texts = docs.select(F.col(id_column), F.col(text_column).alias("text")).join(F.broadcast(sample), id_column)
+    grams = stored(texts.select("toxic", slots("text").alias("slots")), "toxicity-ngrams")
+    of_class = {row.toxic: row["count"] for row in grams.groupBy("toxic").count().collect()}
+    toxic, clean = of_class.get(1, 0), of_class.get(0, 0)
+    if not toxic or not clean:
+        share = (toxic + 1e-3) / (toxic + clean + 2e-3)
         return ToxicityModel(np.zeros(1 << bits, np.float32), float(np.log(share / (1 - share))), sizes, bits)
-    seen, with_toxic = np.zeros(1 << bits, np.int32), np.zeros(1 << bits, np.int32)
-    for slots_of, is_toxic in zip(grams, label > 0):
-        seen[slots_of] += 1
-        with_toxic[slots_of] += is_toxic
-    ratio = np.log((with_toxic + 1) / (toxic + 2)) - np.log((seen - with_toxic + 1) / (len(label) - toxic + 2))
-    chosen = np.argsort(-np.abs(ratio) * np.sqrt(seen), kind="stable")[:features]
-    place = np.full(1 << bits, -1, np.int32)
-    place[chosen] = np.arange(len(chosen))
-    held = [x[x >= 0] for x in (place[g] for g in grams)]
-    row, column = np.repeat(np.arange(len(held)), [len(x) for x in held]), np.concatenate(held)
-    scale = ratio[chosen]
+
+    counts = grams.select("toxic", F.explode("slots").alias("slot")).groupBy("slot").agg(F.count("*").alias("n"), F.sum("toxic").alias("t"))
+    ratio = F.log((F.col("t") + 1) / (toxic + 2)) - F.log((F.col("n") - F.col("t") + 1) / (clean + 2))
+    telling = counts.select("slot", ratio.alias("ratio"), (F.abs(ratio) * F.sqrt("n")).alias("weight")).orderBy(F.desc("weight"), "slot").limit(features)
+    chosen, scale = (np.array(x) for x in zip(*sorted((row.slot, row.ratio) for row in telling.collect())))
+    wanted = chosen.astype(np.int32)
+
+    @F.pandas_udf("array<int>")
+    def places(found: pd.Series) -> pd.Series:
+        return pd.Series([np.flatnonzero(np.isin(wanted, x, assume_unique=True)).astype(np.int32) for x in found], dtype=object)
+
+    rows = grams.select("toxic", places("slots").alias("places")).toPandas()
+    label = rows["toxic"].to_numpy(np.float64)
+    row, column = np.repeat(np.arange(len(rows)), rows["places"].map(len)), np.concatenate(rows["places"].to_list()).astype(np.int64)
     weight, intercept = _fit_logistic(row, column, scale, label, penalty)
     weights = np.zeros(1 << bits, np.float32)
     weights[chosen] = scale * weight
-    return ToxicityModel(weights, float(intercept), sizes, bits)
+    return ToxicityModel(weights, intercept, sizes, bits)
 
 
 def _fit_logistic(
@@ -132,7 +138,7 @@ def _fit_logistic(
 
 def sample_labels(labels: DataFrame, max_rows: int = 2500, id_column: str = "doc_id", label_column: str = "toxic") -> DataFrame:
     """At most ``max_rows`` labelled ids of each class, spread evenly by a hash of the id."""
-    rows = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("toxic")).where(F.col(id_column).isNotNull())
+    rows = labels.select(F.col(id_column), F.col(label_column).cast("int").alias("toxic")).dropDuplicates([id_column]).where(F.col(id_column).isNotNull())
     pick = lambda label: rows.where(F.col("toxic") == label).orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
     return pick(0).unionByName(pick(1))
 
