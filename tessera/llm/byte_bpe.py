@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import functools
 import unicodedata
-from collections import ChainMap
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -95,11 +94,13 @@ class ByteBpe:
             return b"".join(map(known.__getitem__, pieces))
         except KeyError:
             new = {piece: np.array(self._merge(piece), "<u4").tobytes() for piece in set(pieces) if piece not in known}
-            if len(known) < _CACHED_PIECES:
-                known.update(new)
-            else:
-                known = ChainMap(new, known)
-            return b"".join(map(known.__getitem__, pieces))
+            full = len(known) >= _CACHED_PIECES
+            known.update(new)
+            found = b"".join(map(known.__getitem__, pieces))
+            if full:
+                for piece in new:
+                    del known[piece]
+            return found
 
     def decode(self, token_ids: bytes) -> bytes:
         """Bytes that the ids stand for: each token is copied to its own offset."""

@@ -7,7 +7,7 @@ Pieces go, longest first, to the cheapest sequence that still has room.
 
 from __future__ import annotations
 
-from collections import ChainMap
+import functools
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 #: Characters that str.split() takes as white space and the tokenizer doesn't.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 
 
 class WordTokenizer:
@@ -50,16 +50,23 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        known = self._known
+        known, full = self._known, len(self._known) >= _CACHED_WORDS
         split = [[text] if any(c in text for c in _NOT_SPACE) else text.split() for text in texts]
         new = [word for word in set().union(*split) if word not in known]
-        if new:
-            found = dict(zip(new, self._ids(new)))
-            if len(known) < _CACHED_WORDS:
-                known.update(found)
-            else:
-                known = ChainMap(found, known)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        for at in range(0, len(new), 20_000):
+            part = new[at : at + 20_000]
+            known.update(zip(part, self._ids(part)))
+        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        if full:
+            for word in new:
+                del known[word]
+        return found
+
+
+@functools.lru_cache(1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer a worker process, so that its tasks share the words remembered."""
+    return WordTokenizer(definition)
 
 
 def assign_pieces(
@@ -102,7 +109,7 @@ def pack_documents(
     tokenizer_file: str,
     capacity: int = 4096,
     end_id: int = 2,
-    window_tokens: int = 4_000_000,
+    window_tokens: int = 2_000_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -126,7 +133,7 @@ def pack_documents(
     ])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = shared_tokenizer(definition)
         first = TaskContext.get().partitionId() << 36
         ids: list[pa.Scalar] = []
         tokens: list[bytes] = []
