@@ -9,17 +9,17 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Characters that str.split() takes as white space and the tokenizer doesn't.
-_NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 _CACHED_WORDS = 300_000
 
 
@@ -35,32 +35,47 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._known = {"": b""}
 
     def _ids(self, words: list[str]) -> list[bytes]:
         """Encode a few hundred words as one text each time and cut its ids where a word begins."""
         parts = [words[i : i + 200] for i in range(0, len(words), 200)]
         out = []
         for part, found in zip(parts, self._tokenizer.encode_batch(list(map(" ".join, parts)), add_special_tokens=False)):
-            begins = np.cumsum([0, *(len(word) + 1 for word in part)])
-            cuts = (np.searchsorted([a for a, _ in found.offsets], begins) * 4).tolist()
+            begins = np.cumsum([0, *map(len, part)]) + np.arange(len(part) + 1)
+            starts = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+            cuts = (np.searchsorted(starts, begins) * 4).tolist()
             ids = np.array(found.ids, "<u4").tobytes()
             out += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        Arrow numbers the distinct words of all texts; each one's ids are then
+        copied to its places.
+        """
         known, full = self._known, len(self._known) >= _CACHED_WORDS
-        split = [[text] if any(c in text for c in _NOT_SPACE) else text.split() for text in texts]
-        new = [word for word in set().union(*split) if word not in known]
+        # A sign after a letter is a token of its own, so "word" and "Word," need one entry.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,;:!?])", r"\1 \2")
+        split = pc.ascii_split_whitespace(plain)
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in known]
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
             known.update(zip(part, self._ids(part)))
-        found = [b"".join(map(known.__getitem__, words)) for words in split]
+        held = list(map(known.__getitem__, distinct))
         if full:
             for word in new:
                 del known[word]
-        return found
+        size = np.fromiter(map(len, held), np.int64, len(held)) // 4
+        begin, word = np.cumsum(size) - size, coded.indices.to_numpy()
+        ends = np.cumsum(np.append(0, size[word]))
+        source = np.arange(ends[-1]) + np.repeat(begin[word] - ends[:-1], size[word])
+        ids = np.frombuffer(b"".join(held), "<u4")[source]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(1)
@@ -153,9 +168,9 @@ def pack_documents(
         held = 0
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found = [t + end for t in tokenizer.encode(part.column("text").to_pylist())]
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                found = [ids + end for ids in tokenizer.encode(part.column("text"))]
                 ids += part.column("id").to_pylist()
                 tokens += found
                 held += sum(map(len, found)) // 4
