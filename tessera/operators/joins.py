@@ -43,6 +43,16 @@ def _key_cond(lk: Column, rk: Column, match_nulls: bool) -> Column:
     return lk.eqNullSafe(rk) if match_nulls else (lk == rk)
 
 
+def _spread_missing(df: DataFrame, keys: Sequence[str]) -> Column:
+    """0 for rows with all keys, a hash of the row for others: as one more join key it
+    keeps rows that can match nothing from meeting in one task."""
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | df[k].isNull()
+    plain = [df[c] for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.when(missing, F.xxhash64(*plain)).otherwise(F.lit(0))
+
+
 def _check_unique(df: DataFrame, keys: Sequence[str], side: str) -> None:
     dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
     if dup:
@@ -113,6 +123,8 @@ def merge(
     for lk, rk in zip(lkeys, rkeys):
         c = _key_cond(lft[lk], r[rmap[rk]], match_nulls)
         cond = c if cond is None else cond & c
+    if joins[how] == "full" and not match_nulls:
+        cond = cond & (_spread_missing(lft, lkeys) == _spread_missing(r, [rmap[k] for k in rkeys]))
     joined = lft.join(r, cond, joins[how])
 
     key_set_r = set(rkeys) if shared_keys else set()

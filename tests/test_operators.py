@@ -83,6 +83,17 @@ def test_merge_options(spark):
     assert merge(left, right, "inner", on=["k"], sort=True, match_nulls=False).first().k == 1
 
 
+def test_rows_without_a_key_stay_apart_in_outer_merges(spark):
+    left = spark.createDataFrame([(None, 1)] * 50 + [(1, 2), (2, 3)], "k INT, v INT")
+    right = spark.createDataFrame([(None, "n"), (2, "b"), (3, "c")], "k INT, w STRING")
+    out = merge(left, right, "outer", on=["k"], indicator=True, match_nulls=False)
+    assert out.columns == ["k", "v", "w", "_merge"]
+    found = sorted(((r.k, r.v, r.w, r._merge) for r in out.collect() if r.k is not None))
+    assert found == [(1, 2, None, "left_only"), (2, 3, "b", "both"), (3, None, "c", "right_only")]
+    assert out.where("k IS NULL AND v = 1 AND w IS NULL AND _merge = 'left_only'").count() == 50
+    assert out.where("k IS NULL AND w = 'n' AND _merge = 'right_only'").count() == 1
+
+
 def test_concat_columns_and_rows(spark):
     a = spark.createDataFrame([(1, 10), (2, 20)], "k INT, n BIGINT")
     b = spark.createDataFrame([(2, 5), (3, 6)], "k INT, n BIGINT")
