@@ -62,8 +62,8 @@ class WordTokenizer:
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         new = [word for word in distinct if word not in known]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
+        for at in range(0, len(new), 4_000):
+            part = new[at : at + 4_000]
             known.update(zip(part, self._ids(part)))
         held = list(map(known.__getitem__, distinct))
         if full:
@@ -168,8 +168,8 @@ def pack_documents(
         held = 0
         for batch in batches:
             id_type = batch.schema.field("id").type
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 400):
+                part = batch.slice(at, 400)
                 found = [ids + end for ids in tokenizer.encode(part.column("text"))]
                 ids += part.column("id").to_pylist()
                 tokens += found
