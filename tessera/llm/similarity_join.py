@@ -166,7 +166,9 @@ def link_sets(sizes: np.ndarray, shared: list[np.ndarray], percent: int, side: n
     own = [place[a - n : a] for a, n in zip(ends, held)]
     plain = np.array([prefix_length(int(n), percent) for n in sizes]) - (sizes - held)
     often = np.bincount(np.concatenate([x[: max(p, 0)] for x, p in zip(own, plain)]), minlength=int(place.max()) + 1)
-    wanted = np.array([1 + min(7, int(often[x[: max(p, 0)]].sum()).bit_length() // 2) for x, p in zip(own, plain)])
+    # A small set may share fewer shingles than that with a similar one.
+    overlap = [-(-percent * int(n) // 100) for n in sizes]
+    wanted = np.array([min(8, o, 1 + int(often[x[: max(p, 0)]].sum()).bit_length() // 2) for x, p, o in zip(own, plain, overlap)])
     prefix = [x[: max(p + w - 1, 0)] for x, p, w in zip(own, plain, wanted)]
     member = np.repeat(np.arange(count), [len(x) for x in prefix])
     flat = np.concatenate(prefix)
