@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.llm.words import shingle_hashes, word_hashes
+from tessera.llm.words import mix, shingle_hashes, word_hashes
 
 HASHES = 128
 _RANDOM = np.random.default_rng(20240229)
@@ -25,7 +25,10 @@ _SHIFT = _RANDOM.integers(0, 1 << 32, HASHES, np.uint32)
 
 
 def fingerprint(text: str | None, words: int = 5) -> bytes:
-    """The upper half of each of the ``HASHES`` minima, two bytes each; empty texts have none equal to others'."""
+    """Two bytes of a hash of each of the ``HASHES`` minima, all zero for an empty text.
+
+    The minima themselves shrink as texts grow, so their upper bits are alike in all long texts.
+    """
     shingles = shingle_hashes(word_hashes((text or "").encode()), words)
     if not len(shingles):
         return bytes(2 * HASHES)
@@ -33,7 +36,7 @@ def fingerprint(text: str | None, words: int = 5) -> bytes:
     for at in range(0, len(shingles), 2048):
         part = (shingles[at : at + 2048] >> np.uint64(32)).astype(np.uint32)
         np.minimum(least, (part[:, None] * _FACTOR + _SHIFT).min(axis=0), out=least)
-    return (least >> np.uint32(16)).astype("<u2").tobytes()
+    return (mix(least.astype(np.uint64)) >> np.uint64(48)).astype("<u2").tobytes()
 
 
 def likeness(left: str, right: str) -> Column:
