@@ -39,15 +39,15 @@ def repeated_lines(
     """One row per row of ``docs``: ``id_column`` (long), n_lines and ``repeated``, the (at, line hash) of lines to drop.
 
     Of each component of alike lines the first stays, by id and place (``at``,
-    from 0). Lines under ``least_chars`` characters always stay. A null text
-    has no lines. Rows that share an id, or have none, count as one document,
+    from 0). Lines under ``least_chars`` characters are alike only when equal;
+    blank ones always stay. A null text has no lines. Rows that share an id, or have none, count as one document,
     so equal lines at one place of theirs stay or go together.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), F.split(text, "\n").alias("lines"))
     signed = rows.select(
         "id", F.when(F.size("lines") == 1, F.when(F.length(F.get("lines", F.lit(0))) > 0, 1).otherwise(0)).otherwise(F.size("lines")).cast("long").alias("n_lines"),
-        F.transform("lines", lambda x: F.when(F.length(x) >= least_chars, F.struct(F.xxhash64(x).alias("line"), _signature(x, bands).alias("least")))).alias("signed"),
+        F.transform("lines", lambda x: F.when(x.rlike(r"\S"), F.struct(F.xxhash64(x).alias("line"), F.when(F.length(x) >= least_chars, _signature(x, bands)).alias("least")))).alias("signed"),
     )
     signed = stored(signed, "line-signatures")
     places = signed.select("id", F.posexplode("signed").alias("at", "x")).where("x IS NOT NULL").select("id", "at", "x.line", "x.least")
