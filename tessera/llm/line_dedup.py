@@ -14,27 +14,44 @@ from tessera.llm.components import connected_components
 from tessera.llm.quality import let
 from tessera.llm.storage import stored
 
-#: Signatures sample the shingles that begin a word or follow a sign or digit.
-_SAMPLED = r"(?s)(?<!\p{L})(?=(.{20}))"
 _SHINGLES = r"(?s)(?=(.{5}))"
 _NO_ID = -(1 << 63)
+#: Shingles in a key of a signature, and lines in a block of a key's comparisons.
+_RUN, _BLOCK = 4, 512
+#: 64-bit words that hold the bits of a line.
+_WORDS = 32
+
+
+def _shingles(line: Column) -> Column:
+    """The distinct runs of five characters."""
+    return F.array_distinct(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)))
 
 
 def _signature(line: Column, bands: int) -> Column:
-    """The ``bands`` least hashes of a line's sampled shingles."""
-    shingles = F.regexp_extract_all(line, F.lit(_SAMPLED), F.lit(1))
-    return F.slice(F.array_sort(F.array_distinct(F.transform(shingles, lambda x: F.xxhash64(x)))), 1, bands)
+    """``bands`` keys of a line, each the run of shingle hashes that follows a fixed mark on the ring of all hashes.
+
+    Lines that share most shingles have equal runs after some of the marks;
+    unlike ones hardly ever do, even where they share a phrase.
+    """
+    marks = F.array(*(F.lit(-(1 << 63) + i * ((1 << 64) // bands) + 1).cast("long") for i in range(bands)))
+
+    def keys(hashes: Column) -> Column:
+        ring = F.concat(hashes, F.slice(hashes, 1, _RUN))
+        start = lambda placed: F.transform(marks, lambda mark, i: F.array_position(placed, mark).cast("int") - i)
+        runs = let(F.sort_array(F.concat(hashes, marks)), lambda placed: F.transform(start(placed), lambda at: F.xxhash64(F.slice(ring, at, _RUN))))
+        return F.array_distinct(runs)
+
+    return let(F.sort_array(F.array_distinct(F.transform(_shingles(line), lambda x: F.xxhash64(x)))), keys)
 
 
 def _alike(left: Column, right: Column, percent: int) -> Column:
     """Whether two lines share ``percent`` hundredths of their five-character shingles."""
-    shingles = lambda line: F.array_distinct(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)))
     enough = lambda a, b: let(F.size(F.array_intersect(a, b)), lambda n: 100 * n >= percent * (F.size(a) + F.size(b) - n))
-    return let(shingles(left), lambda a: let(shingles(right), lambda b: enough(a, b)))
+    return let(_shingles(left), lambda a: let(_shingles(right), lambda b: enough(a, b)))
 
 
 def repeated_lines(
-    docs: DataFrame, percent: int = 80, least_chars: int = 30, bands: int = 4, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, percent: int = 80, least_chars: int = 30, bands: int = 12, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """One row per row of ``docs``: ``id_column`` (long), n_lines and ``repeated``, the (at, line hash) of lines to drop.
 
