@@ -50,6 +50,34 @@ def _alike(left: Column, right: Column, percent: int) -> Column:
     return let(_shingles(left), lambda a: let(_shingles(right), lambda b: enough(a, b)))
 
 
+def _with_bits(texts: DataFrame) -> DataFrame:
+    """For each line ``size``, the number of a line's shingles, and ``b0`` to ``b31``: 2048 bits, each flipped by every shingle that falls on it.
+
+    Two lines differ in at least as many shingles as bits, so the bits rule out most unlike pairs without their texts.
+    """
+    hashes = texts.select("line", F.explode(F.transform(_shingles(F.col("text")), lambda x: F.xxhash64(x))).alias("h"))
+    bits = [F.expr(f"bit_xor(CASE WHEN (h & 31) = {i} THEN shiftleft(1L, CAST(shiftright(h, 5) & 63 AS INT)) ELSE 0L END) AS b{i}") for i in range(_WORDS)]
+    return hashes.groupBy("line").agg(F.count("*").alias("size"), *bits)
+
+
+def _unlinked_pairs(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """(line, other) for lines that share a key but no component yet, unless their bits rule out likeness.
+
+    A key's lines are compared in blocks, so that one with many lines is spread over many tasks.
+    """
+    bits = [f"b{i}" for i in range(_WORDS)]
+    held = members.join(components, members.line == components.node, "left").select("key", "line", "size", *bits, F.coalesce("component", "line").alias("component"))
+    held = stored(held, "key-lines")
+    apart = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / _BLOCK).alias("blocks")).where("low < high")
+    dealt = held.join(apart.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = dealt.select("key", F.col("block").alias("row"), every.alias("column"), "line", "size", "component", *bits)
+    right = dealt.select("key", every.alias("row"), F.col("block").alias("column"), F.col("line").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"), *(F.col(b).alias(f"other_{b}") for b in bits))
+    differ = " + ".join(f"bit_count({b} ^ other_{b})" for b in bits)
+    fits = F.expr(f"other < line AND component <> other_component AND {100 + percent} * ({differ}) <= {100 - percent} * (size + other_size)")
+    return left.join(right, ["key", "row", "column"]).where(fits).select("line", "other").distinct()
+
+
 def repeated_lines(
     docs: DataFrame, percent: int = 80, least_chars: int = 30, bands: int = 12, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -64,25 +92,32 @@ def repeated_lines(
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), F.split(text, "\n").alias("lines"))
     signed = rows.select(
         "id", F.when(F.size("lines") == 1, F.when(F.length(F.get("lines", F.lit(0))) > 0, 1).otherwise(0)).otherwise(F.size("lines")).cast("long").alias("n_lines"),
-        F.transform("lines", lambda x: F.when(x.rlike(r"\S"), F.struct(F.xxhash64(x).alias("line"), F.when(F.length(x) >= least_chars, _signature(x, bands)).alias("least")))).alias("signed"),
+        F.transform("lines", lambda x: F.when(x.rlike(r"\S"), F.struct(F.xxhash64(x).alias("line"), F.when(F.length(x) >= least_chars, _signature(x, bands)).alias("keys")))).alias("signed"),
     )
     signed = stored(signed, "line-signatures")
-    places = signed.select("id", F.posexplode("signed").alias("at", "x")).where("x IS NOT NULL").select("id", "at", "x.line", "x.least")
+    places = signed.select("id", F.posexplode("signed").alias("at", "x")).where("x IS NOT NULL").select("id", "at", "x.line", "x.keys")
 
-    distinct = places.groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"))
-    keys = places.select("line", F.explode("least").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("line").alias("other"), F.max("line").alias("last")).where("other < last").select("key", "other")
-    pairs = stored(keys.join(shared, "key").where("line <> other").select("line", "other").distinct(), "line-candidates")
+    distinct = places.where("keys IS NOT NULL").groupBy("line").agg(F.min(F.struct("id", "at", "keys")).alias("first"))
+    keys = distinct.select("line", F.explode("first.keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("last")).where("least < last").select("key", "least")
+    members = stored(keys.join(shared, "key").select("key", "line", "least"), "line-candidates")
 
-    wanted = pairs.select("line").union(pairs.select("other")).distinct().join(distinct, "line").select("line", "first.id", "first.at")
+    wanted = members.select("line").distinct().join(distinct, "line").select("line", "first.id", "first.at")
     per_document = wanted.groupBy("id").agg(F.collect_set(F.struct("line", "at")).alias("wanted"))
     texts = (
         rows.join(per_document, "id").select(F.explode("wanted").alias("w"), "lines")
         .select("w.line", F.get("lines", F.col("w.at")).alias("text")).where(F.xxhash64("text") == F.col("line")).dropDuplicates(["line"])
     )
     texts = stored(texts, "candidate-lines")
-    both = pairs.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
-    components = connected_components(both.where(_alike(F.col("text"), F.col("other_text"), percent)).select("line", "other"))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.select("line", "text"), "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")), "other")
+        return both.where(_alike(F.col("text"), F.col("other_text"), percent)).select("line", "other")
+
+    # Most lines of a key are like its least one; only what that leaves apart is compared pair by pair.
+    components = connected_components(linked(members.where("line <> least").select("line", F.col("least").alias("other")).distinct()))
+    others = linked(_unlinked_pairs(members.join(_with_bits(texts), "line"), components, percent))
+    components = connected_components(components.toDF("line", "other").union(others))
 
     grouped = places.select("id", "at", "line").join(components, places.line == components.node, "left").select("id", "at", "line", F.coalesce("component", "line").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
