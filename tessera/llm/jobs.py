@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, fingerprints, language_model, line_dedup, packing, personal_data, quality, secret_scan, similarity_join, toxicity
+from tessera.llm import byte_bpe, exact_dedup, fingerprints, language_model, line_dedup, packing, personal_data, quality, secret_scan, similarity_join, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +113,9 @@ def repeated_line_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of lines and the places of those that repeat a line elsewhere."""
     found = line_dedup.repeated_lines(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), F.array_sort(F.transform("repeated", lambda x: x["at"])).alias("repeated"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all whose text is the same but for white space."""
+    found = exact_dedup.find_copies(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
