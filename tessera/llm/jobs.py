@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, exact_dedup, fingerprints, language_model, line_dedup, packing, personal_data, quality, secret_scan, similarity_join, toxicity
+from tessera.llm import byte_bpe, exact_dedup, fingerprints, language_model, line_dedup, packing, personal_data, phrases, quality, secret_scan, similarity_join, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,3 +119,8 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all whose text is the same but for white space."""
     found = exact_dedup.find_copies(table(spark, data_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more often than apart."""
+    return phrases.mine_phrases(table(spark, data_dir, "documents"))
