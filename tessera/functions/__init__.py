@@ -1,6 +1,7 @@
 """Column expressions shared by the operators: missing values, number and
 date parsing, safe arithmetic."""
 
+from tessera.functions.expressions import evaluate
 from tessera.functions.missing import is_missing, is_present, nan_to_null, missing_flag
 from tessera.functions.numeric import (
     DECIMAL_TEXT,
@@ -10,6 +11,7 @@ from tessera.functions.numeric import (
     strip_blank,
 )
 from tessera.functions.temporal import (
+    duration_from_number,
     epoch_micros,
     from_epoch_micros,
     from_epoch_seconds,
@@ -17,13 +19,18 @@ from tessera.functions.temporal import (
     ntz,
     parse_duration_micros,
     parse_timestamp,
+    period_start,
     round_to_step,
+    timestamp_from_number,
+    to_utc,
 )
 
 __all__ = [
     "DECIMAL_TEXT",
     "INTEGER_TEXT",
+    "duration_from_number",
     "epoch_micros",
+    "evaluate",
     "from_epoch_micros",
     "from_epoch_seconds",
     "hour_start",
@@ -35,7 +42,10 @@ __all__ = [
     "parse_decimal",
     "parse_duration_micros",
     "parse_timestamp",
+    "period_start",
     "round_to_step",
     "safe_divide",
     "strip_blank",
+    "timestamp_from_number",
+    "to_utc",
 ]

@@ -16,6 +16,25 @@ from tessera.functions.numeric import strip_blank
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
+# Fixed frequencies and units in microseconds, by their short names.
+FIXED_FREQ_MICROS = {
+    "us": 1,
+    "ms": 1_000,
+    "s": 1_000_000,
+    "min": 60_000_000,
+    "h": 3_600_000_000,
+    "d": 86_400_000_000,
+    "w": 7 * 86_400_000_000,
+}
+
+# Calendar periods of unequal length, with the interval from one start to the next.
+CALENDAR_STEPS = {
+    "week": "INTERVAL 7 DAYS",
+    "month": "INTERVAL 1 MONTH",
+    "quarter": "INTERVAL 3 MONTHS",
+    "year": "INTERVAL 12 MONTHS",
+}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -111,3 +130,37 @@ def parse_duration_micros(text: Column | str, units: dict[str, int] | None = Non
     nanos = t.try_cast("bigint")
     bare = F.when(t.rlike(r"^[+-]?[0-9]+$"), F.call_function("div", nanos, F.lit(1000)))
     return F.coalesce(with_unit, bare)
+
+
+def period_start(ts: Column | str, step: str) -> Column:
+    """First day (DATE) of the calendar week (from Monday), month, quarter or year of a timestamp or date."""
+    if step not in CALENDAR_STEPS:
+        raise ValueError(f"unknown calendar step {step!r}")
+    return F.trunc(F.to_date(_col(ts)), step)
+
+
+def to_utc(ts: Column | str, zone: str) -> Column:
+    """The instant in UTC (TIMESTAMP_NTZ) of a clock time in ``zone``, whatever the session's zone."""
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), _col(ts))
+
+
+def duration_from_number(value: Column | str, unit: str, round_to: str = "us") -> Column:
+    """A number of ``unit`` as BIGINT microseconds, rounded to the nearest ``round_to``.
+
+    Units are the keys of ``FIXED_FREQ_MICROS``. NULL, NaN and numbers too
+    large for microseconds give NULL.
+    """
+    number = F.nanvl(_col(value).cast("double"), F.lit(None).cast("double"))
+    steps = F.round(number * F.lit(FIXED_FREQ_MICROS[unit] / FIXED_FREQ_MICROS[round_to]))
+    return F.try_multiply(steps.try_cast("bigint"), F.lit(FIXED_FREQ_MICROS[round_to]).cast("bigint"))
+
+
+def timestamp_from_number(
+    value: Column | str, unit: str = "s", origin: str | _dt.datetime | _dt.date = "1970-01-01", round_to: str = "us"
+) -> Column:
+    """TIMESTAMP_NTZ from a number of ``unit`` since ``origin``, rounded to the nearest ``round_to``.
+
+    Spreadsheets, for example, store days since 1899-12-30 with the time of
+    day as a fraction. NULL and NaN give NULL.
+    """
+    return F.timestamp_add("MICROSECOND", duration_from_number(value, unit, round_to), ntz(origin))

@@ -12,9 +12,19 @@ from tessera.operators.aggregate import (
     value_counts,
 )
 from tessera.operators.apply import groupby_apply
-from tessera.operators.binning import bar_scale, cut_edges, cut_equal_width, equal_width_edges
+from tessera.operators.binning import (
+    bar_scale,
+    cut_edges,
+    cut_equal_width,
+    cut_quantiles,
+    equal_width_edges,
+    interval_labels,
+    quantile_edges,
+)
+from tessera.operators.changes import changed_columns, row_changes
 from tessera.operators.concat import concat_relabel, concat_rows
 from tessera.operators.convert import astype, to_datetime, to_numeric, to_timedelta_micros
+from tessera.operators.integrity import audit_reference
 from tessera.operators.joins import (
     align,
     aligned_arithmetic,
@@ -35,6 +45,7 @@ from tessera.operators.labels import (
 )
 from tessera.operators.latest import latest_per_key
 from tessera.operators.missing import dropna, fill_directional, fillna, isna, notna
+from tessera.operators.pairs import pair_counts
 from tessera.operators.profile import column_bytes, missing_counts, table_info, table_shape
 from tessera.operators.reshape import melt, pivot, pivot_table, stack, transpose, unstack
 from tessera.operators.select import (

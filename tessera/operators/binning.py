@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.missing import missing_flag
+from tessera.operators.timeseries import expanding_sum
 
 
 def value_range(df: DataFrame, col: str) -> tuple[float | None, float | None]:
@@ -49,6 +50,15 @@ def _bin_expr(x: Column, edges: Sequence[float], right: bool, include_lowest: bo
     return idx
 
 
+def interval_labels(edges: Sequence[float], precision: int = 3, right: bool = True, include_lowest: bool = False) -> list[str]:
+    """Each bin between neighbouring ``edges`` as text such as ``'(3.50, 7.20]'``; a bracket marks an end that belongs to it."""
+    ends = [f"{e:.{precision}f}" for e in edges]
+    return [
+        f"{'[' if not right or (include_lowest and k == 0) else '('}{ends[k]}, {ends[k + 1]}{']' if right else ')'}"
+        for k in range(len(ends) - 1)
+    ]
+
+
 def cut_edges(
     df: DataFrame,
     col: str,
@@ -57,17 +67,34 @@ def cut_edges(
     right: bool = True,
     include_lowest: bool = False,
     name: str = "bin",
-) -> DataFrame:
+    precision: int | None = None,
+    duplicates: str = "raise",
+    retbins: bool = False,
+) -> DataFrame | tuple[DataFrame, list[float]]:
     """Bin ``col`` by the given edges.
 
     Adds ``name`` (the bin number from 0), ``{name}_left`` and
     ``{name}_right`` (its edges), and with ``labels`` a ``{name}_label``
-    column. Bins are closed on the right (``right=True``) or the left;
-    ``include_lowest`` adds the least edge to the first bin of the former.
-    Values outside every bin, NULL and NaN give NULL.
+    column; with ``precision`` the labels are the intervals, written with so
+    many decimals (see :func:`interval_labels`). Bins are closed on the right
+    (``right=True``) or the left; ``include_lowest`` adds the least edge to the
+    first bin of the former. Values outside every bin, NULL and NaN give NULL.
+
+    Equal edges are an error, or count once with ``duplicates='drop'``; if
+    only one edge is left, it is both edges of a single bin. With ``retbins``
+    the edges that were used are returned too.
     """
-    if list(edges) != sorted(edges) or len(set(edges)) != len(edges):
-        raise ValueError("bin edges must increase strictly")
+    if duplicates not in ("raise", "drop"):
+        raise ValueError(f"unknown choice {duplicates!r} for duplicates")
+    if duplicates == "drop":
+        edges = list(dict.fromkeys(edges))
+        edges = edges * 2 if len(edges) == 1 else edges
+    elif len(set(edges)) != len(edges):
+        raise ValueError("bin edges must differ")
+    if list(edges) != sorted(edges):
+        raise ValueError("bin edges must increase")
+    if labels is None and precision is not None:
+        labels = interval_labels(edges, precision, right, include_lowest)
     if labels is not None and len(labels) != len(edges) - 1:
         raise ValueError("one label per bin")
     x = F.when(missing_flag(df, col), F.lit(None)).otherwise(F.col(col))
@@ -79,7 +106,45 @@ def cut_edges(
     )
     if labels is not None:
         out = out.withColumn(f"{name}_label", F.get(F.array(*[F.lit(s) for s in labels]), F.col(name)))
-    return out
+    return (out, list(edges)) if retbins else out
+
+
+def quantile_edges(df: DataFrame, col: str, parts: int) -> list[float]:
+    """Exact edges that cut the present values of ``col`` into ``parts`` of about equal size.
+
+    Edge 0 is the least value, edge k the least value that at least k parts of
+    the rows don't exceed. Equal values are counted first and the counts added
+    up in ranges of values, so no task holds all values and only the edges
+    reach the driver. Without present values there are no edges.
+    """
+    present = df.where(~missing_flag(df, col)).select(F.col(col).alias("value"))
+    counts = present.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    # Rough cuts only balance the ranges; the counts decide.
+    rough = sorted(set(present.approxQuantile("value", [k / 64 for k in range(1, 64)], 0.01)))
+    if not rough:
+        return []
+    cuts = F.array(*[F.lit(v) for v in rough])
+    upto = expanding_sum(counts, "n", ["value"], name="upto", bucket=F.size(F.filter(cuts, lambda c: c < F.col("value"))))
+    total = present.count()
+    reached = F.expr(f"upto * {parts} DIV {total}"), F.expr(f"(upto - n) * {parts} DIV {total}")
+    rows = upto.where((reached[0] > reached[1]) | (F.col("upto") == F.col("n"))).select("value", reached[0].alias("k")).orderBy("value").collect()
+    edges = [float(rows[0]["value"])]
+    for row in rows:
+        edges += [float(row["value"])] * (row["k"] + 1 - len(edges))
+    return edges
+
+
+def cut_quantiles(
+    df: DataFrame, col: str, parts: int, name: str = "bin", precision: int | None = None, duplicates: str = "raise"
+) -> tuple[DataFrame, list[float]]:
+    """Split ``col`` into ``parts`` bins with about equally many rows, closed on the right.
+
+    The least value falls in the first bin. Returns the binned table and the
+    edges of :func:`quantile_edges`; the other options are those of :func:`cut_edges`.
+    """
+    edges = quantile_edges(df, col, parts) or [0.0, 0.0]
+    duplicates = "drop" if edges == [0.0, 0.0] else duplicates
+    return cut_edges(df, col, edges, include_lowest=True, name=name, precision=precision, duplicates=duplicates, retbins=True)
 
 
 def cut_equal_width(

@@ -30,6 +30,8 @@ def concat_rows(
     join: str = "outer",
     keys: Sequence[str] | None = None,
     key_name: str = "source",
+    sort: bool = False,
+    verify: Sequence[str] | None = None,
 ) -> DataFrame:
     """Append tables by column name, keeping every row.
 
@@ -37,6 +39,10 @@ def concat_rows(
     ``'inner'`` only those every table has, in the first table's order.
     ``keys`` tags each row with a label of its input, as ``key_name``.
     Columns whose types cannot be widened to a number become STRING.
+
+    ``sort`` puts the columns in alphabetical order, after ``key_name``.
+    ``verify`` names the columns that label a row: if a label occurs twice in
+    the result, ``ValueError`` is raised (one aggregate job over the labels).
     """
     if join not in ("outer", "inner"):
         raise ValueError(f"unknown join {join!r}")
@@ -59,7 +65,11 @@ def concat_rows(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=(join == "outer"))
-    order = ([key_name] if keys is not None else []) + cols
+    if verify is not None:
+        repeated = out.groupBy(*verify).count().where(F.col("count") > 1).drop("count").first()
+        if repeated is not None:
+            raise ValueError(f"label {tuple(repeated)} occurs more than once")
+    order = ([key_name] if keys is not None else []) + (sorted(cols) if sort else cols)
     return out.select(*order)
 
 

@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import parse_decimal, strip_blank
-from tessera.functions.temporal import parse_duration_micros, parse_timestamp
+from tessera.functions.missing import missing_flag
+from tessera.functions.numeric import parse_decimal
+from tessera.functions.temporal import (
+    duration_from_number,
+    parse_duration_micros,
+    parse_timestamp,
+    timestamp_from_number,
+)
 
 _MODES = ("coerce", "raise", "ignore")
 
@@ -61,20 +67,36 @@ def astype(df: DataFrame, col: str, dtype: str, errors: str = "raise", name: str
 
 
 def to_datetime(
-    df: DataFrame, col: str, formats: list[str], errors: str = "coerce", name: str | None = None
+    df: DataFrame,
+    col: str,
+    formats: list[str] | None = None,
+    errors: str = "coerce",
+    name: str | None = None,
+    unit: str | None = None,
+    origin: str = "1970-01-01",
+    round_to: str = "us",
 ) -> tuple[DataFrame, bool]:
-    """Text to TIMESTAMP_NTZ by the first of ``formats`` that reads the whole text."""
+    """A column to TIMESTAMP_NTZ.
+
+    Text is read by the first of ``formats`` that matches all of it; with
+    ``unit``, numbers count such units since ``origin`` and are rounded to the
+    nearest ``round_to``. NaN is a missing value.
+    """
+    if (formats is None) == (unit is None):
+        raise ValueError("give formats for text or unit for numbers")
     name = name or col
-    converted = parse_timestamp(F.col(col), formats)
-    bad = F.col(col).isNotNull() & converted.isNull()
-    return _apply(df, col, converted, bad, errors, name)
+    converted = parse_timestamp(F.col(col), formats) if unit is None else timestamp_from_number(col, unit, origin, round_to)
+    return _apply(df, col, converted, ~missing_flag(df, col) & converted.isNull(), errors, name)
 
 
 def to_timedelta_micros(
-    df: DataFrame, col: str, errors: str = "coerce", name: str | None = None
+    df: DataFrame, col: str, errors: str = "coerce", name: str | None = None, unit: str | None = None
 ) -> tuple[DataFrame, bool]:
-    """Duration text ('3 days', '72 hours', '270 min', bare nanoseconds) to BIGINT microseconds."""
+    """A column to durations in BIGINT microseconds.
+
+    Text is such as '3 days', '72 hours', '270 min' or bare nanoseconds; with
+    ``unit``, numbers count such units. NaN is a missing value.
+    """
     name = name or col
-    converted = parse_duration_micros(F.col(col))
-    bad = strip_blank(F.col(col)).isNotNull() & converted.isNull()
-    return _apply(df, col, converted, bad, errors, name)
+    converted = parse_duration_micros(F.col(col)) if unit is None else duration_from_number(col, unit)
+    return _apply(df, col, converted, ~missing_flag(df, col) & converted.isNull(), errors, name)

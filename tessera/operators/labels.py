@@ -99,17 +99,27 @@ def reset_index(
 def set_axis(
     df: DataFrame,
     labels: Sequence[Any],
-    order_by: Sequence[Column | str],
-    name: str,
+    order_by: Sequence[Column | str] = (),
+    name: str | None = None,
     label_type: str = "string",
+    axis: int = 0,
 ) -> DataFrame:
     """Replace row labels by position: the label at position i goes to row i.
 
+    With ``axis=1`` the labels are the new column names instead, and only
+    their number is checked.
+
     The label list must have exactly as many entries as ``df`` has rows; a
     different length raises ``ValueError`` (the positioned rows are counted
     from their checkpoint). The input DataFrame is not modified. The labels
     are a literal list and travel as a broadcast table of that size.
     """
+    if axis == 1:
+        if len(labels) != len(df.columns):
+            raise ValueError(f"length mismatch: {len(labels)} names for {len(df.columns)} columns")
+        return df.toDF(*labels)
+    if not order_by or name is None:
+        raise ValueError("row labels need order_by and name")
     spark = df.sparkSession
     positioned = row_position(df, order_by, name=_POS)
     n_rows = positioned.count()

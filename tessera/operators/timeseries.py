@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.missing import missing_flag
-from tessera.functions.temporal import epoch_micros, ntz, round_to_step
+from tessera.functions.temporal import (
+    CALENDAR_STEPS,
+    FIXED_FREQ_MICROS,
+    epoch_micros,
+    ntz,
+    period_start,
+    round_to_step,
+    to_utc,
+)
 from tessera.operators.aggregate import agg_expr
 from tessera.operators.missing import fill_directional
 
@@ -22,18 +30,6 @@ _M = "_tessera_micros"
 _B = "_tessera_bucket"
 _ROLE = "_tessera_target"
 
-# Fixed frequencies in microseconds, by their short names.
-FIXED_FREQ_MICROS = {
-    "us": 1,
-    "ms": 1_000,
-    "s": 1_000_000,
-    "min": 60_000_000,
-    "h": 3_600_000_000,
-    "d": 86_400_000_000,
-    "w": 7 * 86_400_000_000,
-}
-
-
 def freq_micros(freq: str) -> int:
     """Microseconds of a fixed frequency such as ``'5min'``, ``'h'`` or ``'2d'``."""
     f = freq.strip().lower()
@@ -45,48 +41,86 @@ def freq_micros(freq: str) -> int:
     return int(digits or 1) * FIXED_FREQ_MICROS[f]
 
 
-def _step_interval(step_micros: int) -> Column:
-    return F.expr(f"make_dt_interval(0, 0, 0, {step_micros / 1_000_000:.6f})")
+def _step_interval(step: int | str) -> Column:
+    if isinstance(step, str):
+        return F.expr(CALENDAR_STEPS[step])
+    return F.expr(f"make_dt_interval(0, 0, 0, {step / 1_000_000:.6f})")
+
+
+def _moment(value: _dt.datetime | _dt.date | str | None, normalize: bool) -> _dt.datetime | None:
+    if value is None:
+        return None
+    t = _dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+    if not isinstance(t, _dt.datetime):
+        t = _dt.datetime.combine(t, _dt.time())
+    return _dt.datetime.combine(t, _dt.time()) if normalize else t
 
 
 def date_range(
     spark: SparkSession,
-    start: _dt.datetime | str,
-    end: _dt.datetime | str | None = None,
+    start: _dt.datetime | _dt.date | str | None = None,
+    end: _dt.datetime | _dt.date | str | None = None,
     periods: int | None = None,
-    freq: str = "d",
+    freq: str | None = "d",
     name: str = "ts",
+    tz: str | None = None,
+    normalize: bool = False,
+    closed: str | None = None,
 ) -> DataFrame:
-    """Evenly spaced TIMESTAMP_NTZ values from ``start``.
-
-    Give ``end`` (included when on the grid) or ``periods``. ``freq`` is a
-    fixed frequency (see :func:`freq_micros`), ``'ms'``-style month end
-    ``'M'`` or month start ``'MS'``. Rows come from ``spark.range``, so the
-    range is generated in parallel.
+    """Evenly spaced TIMESTAMP_NTZ values.
+
+    Give two of ``start``, ``end`` and ``periods``: steps run forward from
+    ``start``, or back from ``end`` if only that is given. ``freq`` is a
+    fixed frequency (see :func:`freq_micros`), month end ``'M'`` or month
+    start ``'MS'``; with ``freq=None`` and all three, ``periods`` values
+    divide the span evenly. ``normalize`` moves both ends to midnight.
+    ``closed='left'`` leaves out a value equal to ``end``, ``'right'`` one
+    equal to ``start``.
+
+    With ``tz`` the values are clock times in that zone, so a day may have 23
+    or 25 hours, and ``{name}_utc`` is each one's instant in UTC. Rows come
+    from ``spark.range``, so the range is generated in parallel.
     """
-    t0 = _dt.datetime.fromisoformat(start) if isinstance(start, str) else start
-    t1 = _dt.datetime.fromisoformat(end) if isinstance(end, str) else end
+    t0, t1 = _moment(start, normalize), _moment(end, normalize)
+    if closed not in (None, "left", "right"):
+        raise ValueError(f"unknown side {closed!r}")
+    if [t0, t1, periods].count(None) != (0 if freq is None else 1):
+        raise ValueError("give two of start, end and periods, and all three without freq")
     if freq in ("M", "MS"):
+        ts, periods = _month_steps(t0, t1, periods, freq)
+    else:
+        if freq is None:
+            step = (t1 - t0) / _dt.timedelta(microseconds=1) / max(periods - 1, 1)
+            offset = F.round(F.col("id") * F.lit(step)).cast("bigint")
+        else:
+            step = freq_micros(freq)
+            offset = F.col("id") * F.lit(step)
+            if periods is None:
+                periods = max(int((t1 - t0) / _dt.timedelta(microseconds=1)) // step + 1, 0)
+        t0 = t0 or t1 - _dt.timedelta(microseconds=step * (periods - 1))
+        ts = F.timestamp_add("MICROSECOND", offset, ntz(t0))
+    out = spark.range(periods).select(ts.alias(name))
+    if freq in ("M", "MS"):
+        for bound, inside in ((start and t0, F.col(name) >= ntz(t0 or t1)), (end and t1, F.col(name) <= ntz(t1 or t0))):
+            out = out.where(inside) if bound else out
+    if closed == "left" and end is not None:
+        out = out.where(F.col(name) != ntz(t1))
+    if closed == "right" and start is not None:
+        out = out.where(F.col(name) != ntz(t0))
+    return out if tz is None else out.withColumn(f"{name}_utc", to_utc(name, tz))
+
+
+def _month_steps(t0: _dt.datetime | None, t1: _dt.datetime | None, periods: int | None, freq: str) -> tuple[Column, int]:
+    """Month starts or ends by ``id``, counted from the first one at or after ``t0`` or back from the last up to ``t1``."""
+    if t0 is not None:
+        first = t0.year * 12 + t0.month - 1 + int(freq == "MS" and t0.day > 1)
         if periods is None:
-            if t1 is None:
-                raise ValueError("need end or periods")
-            periods = (t1.year - t0.year) * 12 + (t1.month - t0.month) + 1
-        ahead = int(freq == "MS" and t0.day > 1)
-        base = F.timestamp_add("MONTH", F.col("id").cast("int") + ahead, ntz(t0.replace(day=1)))
-        ts = base if freq == "MS" else F.last_day(base).cast("timestamp_ntz")
-        out = spark.range(periods).select(ts.alias(name))
-        if t1 is not None:
-            out = out.where((F.col(name) >= ntz(t0)) & (F.col(name) <= ntz(t1)))
-        return out
-    step = freq_micros(freq)
-    if periods is None:
-        if t1 is None:
-            raise ValueError("need end or periods")
-        span = int((t1 - t0) / _dt.timedelta(microseconds=1))
-        periods = span // step + 1
-    return spark.range(periods).select(
-        F.timestamp_add("MICROSECOND", F.col("id") * F.lit(step), ntz(t0)).alias(name)
-    )
+            periods = max(t1.year * 12 + t1.month - first, 0)
+    else:
+        is_end = (t1 + _dt.timedelta(days=1)).day == 1
+        first = t1.year * 12 + t1.month - 1 - int(freq == "M" and not is_end) - (periods - 1)
+    base = F.timestamp_add("MONTH", F.col("id").cast("int"), ntz(_dt.datetime(first // 12, first % 12 + 1, 1)))
+    return (base if freq == "MS" else F.last_day(base).cast("timestamp_ntz")), periods
 
 
 def grid(
@@ -94,46 +128,48 @@ def grid(
     lo: str,
     hi: str,
     name: str,
-    step_micros: int | None = None,
+    step: int | str | None = None,
     by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per step from ``lo`` to ``hi`` (both included) for each bounds row.
 
-    For DATE bounds the step is one day. Each bounds row expands in one task,
-    so the number of steps per row, not the data size, bounds the work.
+    ``step`` is in microseconds or a calendar period (``week``, ``month``,
+    ``quarter``, ``year``), counted from ``lo``; for DATE bounds it is one day
+    unless given. Each bounds row expands in one task, so the number of steps
+    per row, not the data size, bounds the work.
     """
-    dtype = bounds.schema[lo].dataType.typeName()
-    if dtype == "date":
-        seq = F.sequence(F.col(lo), F.col(hi))
-    else:
-        if step_micros is None:
-            raise ValueError("step_micros is needed for timestamps")
-        seq = F.sequence(F.col(lo), F.col(hi), _step_interval(step_micros))
+    if step is None and bounds.schema[lo].dataType.typeName() != "date":
+        raise ValueError("a step is needed for timestamps")
+    seq = F.sequence(F.col(lo), F.col(hi)) if step is None else F.sequence(F.col(lo), F.col(hi), _step_interval(step))
     return bounds.select(*by, F.explode(seq).alias(name))
 
 
 def resample(
     df: DataFrame,
     ts: str,
-    step_micros: int,
+    step: int | str,
     aggs: dict[str, tuple[str, str | None]],
     by: Sequence[str] = (),
     label: str = "period_start",
     fill_empty: bool = True,
 ) -> DataFrame:
-    """Aggregate to a coarser fixed frequency; empty periods appear too.
-
-    Periods are closed on the left and labelled by their start. With
-    ``fill_empty`` every period from each group's first to its last period
-    is present: counts and sums are 0 there, other aggregates NULL.
+    """Aggregate to a coarser frequency; empty periods appear too.
+
+    ``step`` is a fixed number of microseconds, or a calendar period whose
+    length varies: ``week`` (from Monday), ``month``, ``quarter`` or ``year``.
+    Periods are closed on the left and labelled by their start, calendar
+    ones by its DATE. With ``fill_empty`` every period from each group's first
+    to its last period is present: counts and sums are 0 there, other
+    aggregates NULL.
     """
-    bucketed = df.withColumn(label, round_to_step(F.col(ts), step_micros))
+    start = period_start(ts, step) if isinstance(step, str) else round_to_step(F.col(ts), step)
+    bucketed = df.withColumn(label, start)
     exprs = [agg_expr(bucketed, f, c).alias(n) for n, (f, c) in aggs.items()]
     stats = bucketed.groupBy(*by, label).agg(*exprs)
     if not fill_empty:
         return stats
     bounds = stats.groupBy(*by).agg(F.min(label).alias("_lo"), F.max(label).alias("_hi"))
-    periods = grid(bounds, "_lo", "_hi", label, step_micros, by)
+    periods = grid(bounds, "_lo", "_hi", label, step, by)
     zero = {
         n: F.coalesce(F.col(n), F.lit(0))
         for n, (f, _) in aggs.items()
@@ -145,20 +181,28 @@ def resample(
 def asfreq(
     df: DataFrame,
     ts: str,
-    step_micros: int,
+    step: int | str,
     cols: Sequence[str],
     by: Sequence[str] = (),
     method: str | None = None,
     limit: int | None = None,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Put each group's series on a regular grid from its first timestamp.
 
-    Grid points without a row get NULL, or with ``method`` ('ffill' or
-    'bfill') the nearest earlier/later value on the grid. Rows off the grid
-    are left out. ``df`` must have one row per (group, timestamp).
+    ``step`` is as in :func:`grid`. Grid points without a row get NULL, or
+    with ``method`` ('ffill' or 'bfill') the nearest earlier/later value on
+    the grid. Each column is filled on its own; with ``whole_rows`` a point
+    takes all of ``cols`` from the nearest row, missing values included.
+    Rows off the grid are left out. ``df`` must have one row per (group,
+    timestamp).
     """
+    if whole_rows:
+        packed = df.select(*by, ts, F.struct(*cols).alias("_tessera_row"))
+        filled = asfreq(packed, ts, step, ["_tessera_row"], by, method, limit)
+        return filled.select(*by, ts, *[F.col("_tessera_row")[c].alias(c) for c in cols])
     bounds = df.groupBy(*by).agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    points = grid(bounds, "_lo", "_hi", ts, step_micros, by)
+    points = grid(bounds, "_lo", "_hi", ts, step, by)
     on_grid = points.join(df.select(*by, ts, *cols), [*by, ts], "left")
     if method is None:
         return on_grid
@@ -177,9 +221,13 @@ def rolling_rows(
     min_periods: int | None = None,
     prefix: str | None = None,
     bucket: Column | None = None,
+    center: bool = False,
 ) -> DataFrame:
     """Statistics of the last ``n`` rows (this one included) per group.
 
+    With ``center`` the row stands in the middle of its ``n`` rows; of an even
+    number, one more lies before it than after.
+
     ``stats`` among sum, mean, min, max, std, count. A missing value (NULL
     or NaN) takes a place in the window but no part in the statistic; the
     result is NULL unless at least ``min_periods`` (default ``n``) present
@@ -188,8 +236,9 @@ def rolling_rows(
     Without ``bucket`` the window is partitioned by ``by``, so a group must
     fit in one task. With ``bucket`` (an expression that never decreases
     along ``order_by``, such as a day) the window runs per (group, bucket),
-    and each bucket also receives copies of the ``n - 1`` rows before it,
-    taken from the tails of earlier buckets: only boundary rows move twice.
+    and each bucket also receives copies of the rows just before it (and,
+    with ``center``, just after it) that its windows reach: only boundary
+    rows move twice.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     v = F.when(missing_flag(df, col), F.lit(None)).otherwise(F.col(col))
@@ -206,11 +255,13 @@ def rolling_rows(
         if s not in fn:
             raise ValueError(f"unknown statistic {s!r}")
     pre = prefix if prefix is not None else f"{col}_"
+    ahead = (n - 1) // 2 if center else 0
+    behind = n - 1 - ahead
     if bucket is None or n <= 1:
-        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-(n - 1), 0)
+        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-behind, ahead)
         source = df
     else:
-        source, w = _with_bucket_context(df, order, by, bucket, n - 1)
+        source, w = _with_bucket_context(df, order, by, bucket, behind, ahead)
     present = F.count(v).over(w)
     exprs = {}
     for s in stats:
@@ -223,10 +274,10 @@ def rolling_rows(
 
 
 def _with_bucket_context(
-    df: DataFrame, order: list[Column], by: Sequence[str], bucket: Column, lookback: int
+    df: DataFrame, order: list[Column], by: Sequence[str], bucket: Column, behind: int, ahead: int
 ) -> tuple[DataFrame, Window]:
-    """Rows tagged by bucket, plus copies of the ``lookback`` rows before each
-    bucket (marked as context), and the rows window over a bucket."""
+    """Rows tagged by bucket, plus copies of the ``behind`` rows before and the
+    ``ahead`` rows after each bucket (marked as context), and the rows window."""
     based = df.withColumn(_B, bucket)
     local = based.withColumn("_tessera_idx", F.row_number().over(Window.partitionBy(*by, _B).orderBy(*order)))
     sizes = local.groupBy(*by, _B).agg(F.count(F.lit(1)).alias("_tessera_rows"))
@@ -243,27 +294,34 @@ def _with_bucket_context(
         "_tessera_gpos", F.col("_tessera_start") + F.col("_tessera_idx")
     )
     targets = placed.withColumn(_ROLE, F.lit(True))
-    # Only the last `lookback` rows of a bucket can precede a later bucket's rows
-    # closely enough; each may serve up to `lookback` following buckets.
-    tails = placed.where(F.col("_tessera_idx") > F.col("_tessera_rows") - F.lit(lookback)).withColumn(
-        "_tessera_to",
-        F.explode(F.sequence(F.col("_tessera_ord") + F.lit(1), F.col("_tessera_ord") + F.lit(lookback))),
-    )
-    later = starts.select(
+    # Only the last rows of a bucket can precede a later bucket's rows closely
+    # enough, only its first ones can follow an earlier bucket's; each may serve
+    # as many buckets as a window has rows on that side.
+    place, last = F.col("_tessera_ord"), F.col("_tessera_rows")
+    reach = [F.lit(None).cast("array<int>")]
+    if behind:
+        reach.append(F.when(F.col("_tessera_idx") > last - behind, F.sequence(place + 1, place + behind)))
+    if ahead:
+        reach.append(F.when(F.col("_tessera_idx") <= ahead, F.sequence(place - ahead, place - 1)))
+    served = F.concat(*[F.coalesce(r, F.array().cast("array<int>")) for r in reach])
+    edges = placed.withColumn("_tessera_to", F.explode(served))
+    others = starts.select(
         *by,
         F.col("_tessera_ord").alias("_tessera_to"),
         F.col(_B).alias("_tessera_to_bucket"),
         F.col("_tessera_start").alias("_tessera_to_start"),
+        (F.col("_tessera_start") + F.col("_tessera_rows")).alias("_tessera_to_end"),
     )
+    position = F.col("_tessera_gpos")
     context = (
-        tails.join(later, [*by, "_tessera_to"], "inner")
-        .where(F.col("_tessera_gpos") > F.col("_tessera_to_start") - F.lit(lookback))
+        edges.join(others, [*by, "_tessera_to"], "inner")
+        .where((position > F.col("_tessera_to_start") - behind) & (position <= F.col("_tessera_to_end") + ahead))
         .withColumn(_B, F.col("_tessera_to_bucket"))
         .withColumn(_ROLE, F.lit(False))
     )
     keep = [*df.columns, _B, "_tessera_gpos", _ROLE]
     both = targets.select(*keep).unionByName(context.select(*keep))
-    w = Window.partitionBy(*by, _B).orderBy("_tessera_gpos").rowsBetween(-lookback, 0)
+    w = Window.partitionBy(*by, _B).orderBy("_tessera_gpos").rowsBetween(-behind, ahead)
     return both, w
 
 
@@ -281,36 +339,63 @@ def rolling_time(
     ``sum``, ``mean``, ``min``, ``max`` with the missing-value rules of
     :func:`tessera.operators.aggregate.agg_expr`.
 
-    The window is partitioned by group *and* time bucket (width
-    ``bucket_micros``, at least the window). Each row is sent to its own
-    bucket as a target and to the next bucket as context, so a frame always
-    lies in one partition: twice the rows move, but no task ever holds more
-    than two buckets of one group, however hot the group.
+    Time is cut into buckets of ``bucket_micros``, which divides the window (by
+    default a twenty-fourth of it, if that is whole). A frame is made of the
+    row's own bucket so far, the end of the oldest bucket it reaches, and
+    one summary of the whole buckets between. So a task holds two buckets of a
+    group, however long the window and however hot the group.
     """
-    b = bucket_micros or window_micros
-    if b < window_micros:
-        raise ValueError("bucket must be at least as wide as the window")
-    base = df.withColumn(_M, epoch_micros(F.col(ts)))
-    bucket = F.floor(F.col(_M) / F.lit(b)).cast("bigint")
-    target = base.withColumns({_B: bucket, _ROLE: F.lit(True)})
-    context = base.withColumns({_B: bucket + F.lit(1), _ROLE: F.lit(False)})
-    both = target.unionByName(context)
-    w = Window.partitionBy(*by, _B).orderBy(_M).rangeBetween(-(window_micros - 1), 0)
-    exprs = {}
+    width = bucket_micros or next(window_micros // k for k in range(24, 0, -1) if window_micros % k == 0)
+    if window_micros % width:
+        raise ValueError("the bucket must divide the window")
+    n_buckets = window_micros // width
+    # What each aggregate adds up: (function, value per row).
+    parts: dict[str, tuple] = {}
+    results = {}
     for name, (f, c) in aggs.items():
+        v = None if c is None else F.when(missing_flag(df, c), F.lit(None)).otherwise(F.col(c))
         if f == "size":
-            exprs[name] = F.count(F.lit(1)).over(w)
-            continue
-        v = F.when(missing_flag(df, c), F.lit(None)).otherwise(F.col(c))
+            parts[f"_tessera_{name}"] = (F.sum, F.lit(1).cast("bigint"))
+        elif f in ("min", "max", "sum"):
+            parts[f"_tessera_{name}"] = (getattr(F, f), v)
+        elif f == "mean":
+            parts[f"_tessera_{name}"] = (F.sum, v.cast("double"))
+        elif f != "count":
+            raise ValueError(f"unsupported rolling aggregate {f!r}")
+        if f in ("count", "mean"):
+            parts[f"_tessera_{name}_n"] = (F.sum, v.isNotNull().cast("bigint"))
+    placed = df.withColumn(_M, epoch_micros(F.col(ts))).withColumn(_B, F.floor(F.col(_M) / F.lit(width)).cast("bigint"))
+    rows = placed.withColumns({p: v for p, (_, v) in parts.items()})
+    # Roles: a row itself, one of the oldest bucket moved on by the window, a summary.
+    target = rows.withColumn(_ROLE, F.lit(0))
+    oldest = rows.where(F.col(_M).isNotNull()).select(
+        *by, (F.col(_B) + n_buckets).alias(_B), (F.col(_M) + window_micros).alias(_M), F.lit(1).alias(_ROLE), *parts
+    )
+    both = target.unionByName(oldest, allowMissingColumns=True)
+    if n_buckets > 1:
+        # One row per group and bucket: bounded by the time span.
+        between = Window.partitionBy(*by).orderBy(_B).rangeBetween(-(n_buckets - 1), -1)
+        whole = rows.where(F.col(_M).isNotNull()).groupBy(*by, _B).agg(*[f(F.col(p)).alias(p) for p, (f, _) in parts.items()])
+        whole = whole.select(*by, _B, (F.col(_B) * width).alias(_M), F.lit(2).alias(_ROLE), *[f(F.col(p)).over(between).alias(p) for p, (f, _) in parts.items()])
+        both = both.unionByName(whole, allowMissingColumns=True)
+    w = Window.partitionBy(*by, _B).orderBy(_M)
+    upto, after = w.rangeBetween(Window.unboundedPreceding, 0), w.rangeBetween(1, Window.unboundedFollowing)
+    value = {}
+    for p, (f, _) in parts.items():
+        near = f(F.when(F.col(_ROLE) != 1, F.col(p))).over(upto)
+        far = f(F.when(F.col(_ROLE) == 1, F.col(p))).over(after)
+        value[p] = {F.min: F.least, F.max: F.greatest}[f](near, far) if f is not F.sum else F.coalesce(near + far, near, far)
+    for name, (f, c) in aggs.items():
+        p = f"_tessera_{name}"
         if f == "count":
-            exprs[name] = F.count(v).over(w)
+            results[name] = F.coalesce(value[f"{p}_n"], F.lit(0))
+        elif f == "mean":
+            results[name] = F.try_divide(value[p], value[f"{p}_n"])
         elif f == "sum":
-            exprs[name] = F.coalesce(F.sum(v).over(w), F.lit(0).cast(df.schema[c].dataType))
-        elif f in ("mean", "min", "max"):
-            exprs[name] = {"mean": F.avg, "min": F.min, "max": F.max}[f](v).over(w)
+            results[name] = F.coalesce(value[p], F.lit(0).cast(df.schema[c].dataType))
         else:
-            raise ValueError(f"unsupported rolling aggregate {f!r}")
-    return both.withColumns(exprs).where(F.col(_ROLE)).drop(_M, _B, _ROLE)
+            results[name] = value[p]
+    return both.withColumns(results).where(F.col(_ROLE) == 0).drop(_M, _B, _ROLE, *parts)
 
 
 def shift_rows(

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.functions.numeric import DECIMAL_TEXT, parse_decimal, strip_blank
-from tessera.functions.temporal import from_epoch_seconds, parse_duration_micros, parse_timestamp
+from tessera.functions.numeric import DECIMAL_TEXT, parse_decimal, safe_divide, strip_blank
+from tessera.functions.temporal import from_epoch_seconds, parse_duration_micros, parse_timestamp, period_start
+from tessera.operators.concat import concat_rows
 from tessera.operators.convert import to_numeric
 from tessera.operators.joins import aligned_arithmetic, merge
 from tessera.operators.aggregate import groupby_aggregate, total
+from tessera.operators.timeseries import expanding_sum
 from tessera.plans.common import (
+    distinct_lines,
     CURRENT_CHECKS_CTE,
     current_checks,
     distinct_deliveries,
@@ -408,3 +411,95 @@ WITH d AS (SELECT lower({_strip_sql('supplier')}) AS supplier,
 SELECT supplier, month, count(*) AS n_rows, median(unit_cost) AS median_unit_cost, avg(unit_cost) AS mean_unit_cost
 FROM d WHERE month IS NOT NULL AND unit_cost IS NOT NULL GROUP BY 1, 2
 """
+
+
+def venue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check income and delivery costs in one ledger per venue, with a running balance in cents.
+
+    An entry label that occurs twice fails the job. Balances run within a day
+    and add the venue's earlier days from a table of day totals, so a busy
+    venue's ledger is spread over many tasks.
+    """
+    checks = current_checks(table(spark, data_dir, "bills")).where("total_bill IS NOT NULL AND NOT isnan(total_bill)")
+    income = checks.select(
+        "venue_id", "server_id", F.col("opened_at").alias("at"), F.col("total_bill").alias("amount"),
+        F.concat(F.lit("B"), F.col("bill_id").cast("string")).alias("entry"),
+    )
+    costs = _deliveries(spark, data_dir).select(
+        venue_from_code("venue_code").alias("venue_id"),
+        F.lower(strip_blank("supplier")).alias("supplier"),
+        parse_timestamp(F.col("delivered_text"), DELIVERY_DATE_FORMATS).alias("at"),
+        (-parse_decimal("qty_text") * parse_decimal("unit_cost_text")).alias("amount"),
+        F.concat(F.lit("D"), "source_file", F.lit(":"), F.col("line_no").cast("string")).alias("entry"),
+    ).where("venue_id IS NOT NULL AND at IS NOT NULL AND amount IS NOT NULL")
+    ledger = concat_rows([income, costs], sort=True, verify=["entry"])
+    running = expanding_sum(ledger, "amount", ["at", "entry"], ["venue_id"], "balance", bucket=F.to_date("at"))
+    columns = sorted([*ledger.columns, "balance"])
+    return running.withColumn("balance", F.round("balance", 2)).select(*columns)
+
+
+VENUE_LEDGER_SQL = f"""
+WITH {CURRENT_CHECKS_CTE},
+costs AS (SELECT {_venue_sql('venue_code')} AS venue_id, lower({_strip_sql('supplier')}) AS supplier,
+                 CAST({_dates_sql('delivered_text')} AS TIMESTAMP) AS "at",
+                 -({_decimal_sql('qty_text')}) * ({_decimal_sql('unit_cost_text')}) AS amount,
+                 'D' || source_file || ':' || line_no AS entry FROM {_DISTINCT_SQL}),
+ledger AS (
+  SELECT total_bill AS amount, opened_at AS "at", 'B' || bill_id AS entry, server_id, NULL AS supplier, venue_id
+  FROM current_checks WHERE total_bill IS NOT NULL AND NOT isnan(total_bill)
+  UNION ALL
+  SELECT amount, "at", entry, NULL, supplier, venue_id FROM costs
+  WHERE amount IS NOT NULL AND "at" IS NOT NULL AND venue_id IS NOT NULL)
+SELECT amount, "at", round(sum(amount) OVER (PARTITION BY venue_id ORDER BY "at", entry ROWS UNBOUNDED PRECEDING), 2) AS balance,
+       entry, server_id, supplier, venue_id
+FROM ledger
+"""
+
+
+def venue_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered quantity against dishes ordered, per venue and week, to flag venues running short.
+
+    Lines are summed per check before they meet the checks, and both sides
+    per venue and week before they meet each other.
+    """
+    qty = strip_blank("qty_text")
+    delivered = (
+        _deliveries(spark, data_dir)
+        .select(
+            venue_from_code("venue_code").alias("venue_id"),
+            period_start(parse_timestamp(F.col("delivered_text"), DELIVERY_DATE_FORMATS), "week").alias("week_start"),
+            F.when(qty.rlike(r"^[0-9]+(\.0)?$"), F.regexp_replace(qty, r"\.0$", "").try_cast("bigint")).alias("qty"),
+        )
+        .where("venue_id IS NOT NULL AND week_start IS NOT NULL AND qty IS NOT NULL")
+        .groupBy("venue_id", "week_start").agg(F.sum("qty").alias("delivered"))
+    )
+    lines = distinct_lines(table(spark, data_dir, "bill_lines").select("bill_id", "line_no", "qty"))
+    per_check = lines.where("qty IS NOT NULL").groupBy("bill_id").agg(F.sum("qty").alias("qty"))
+    checks = current_checks(table(spark, data_dir, "bills").select("bill_id", "venue_id", "opened_at", "exported_at"))
+    ordered = (
+        merge(checks, per_check, "inner", on=["bill_id"])
+        .groupBy("venue_id", period_start("opened_at", "week").alias("week_start")).agg(F.sum("qty").alias("ordered"))
+    )
+    both = merge(delivered, ordered, "outer", on=["venue_id", "week_start"])
+    sides = both.select("venue_id", "week_start", *[F.coalesce(c, F.lit(0)).alias(f"{c}_qty") for c in ("delivered", "ordered")])
+    return sides.withColumns({
+        "cover": F.when(F.col("ordered_qty") > 0, safe_divide("delivered_qty", "ordered_qty")),
+        "is_short": F.col("delivered_qty") < F.col("ordered_qty"),
+    })
+
+
+_QTY = _strip_sql("qty_text")
+VENUE_STOCK_COVER_SQL = f"""
+WITH {CURRENT_CHECKS_CTE},
+parsed AS (SELECT {_venue_sql('venue_code')} AS venue_id, CAST(date_trunc('week', {_dates_sql('delivered_text')}) AS DATE) AS week_start,
+             CASE WHEN regexp_full_match({_QTY}, '[0-9]+(\.0)?') THEN CAST(TRY_CAST({_QTY} AS DOUBLE) AS BIGINT) END AS qty FROM {_DISTINCT_SQL}),
+delivered AS (SELECT venue_id, week_start, sum(qty) AS qty FROM parsed
+              WHERE venue_id IS NOT NULL AND week_start IS NOT NULL AND qty IS NOT NULL GROUP BY 1, 2),
+lines AS (SELECT DISTINCT ON (bill_id, line_no) * FROM bill_lines),
+ordered AS (SELECT venue_id, CAST(date_trunc('week', opened_at) AS DATE) AS week_start, sum(qty) AS qty
+            FROM lines JOIN current_checks USING (bill_id) WHERE qty IS NOT NULL GROUP BY 1, 2),
+sides AS (SELECT coalesce(d.venue_id, o.venue_id) AS venue_id, coalesce(d.week_start, o.week_start) AS week_start,
+                 CAST(coalesce(d.qty, 0) AS BIGINT) AS delivered_qty, CAST(coalesce(o.qty, 0) AS BIGINT) AS ordered_qty
+          FROM delivered d FULL JOIN ordered o ON d.venue_id = o.venue_id AND d.week_start = o.week_start)
+SELECT *, CASE WHEN ordered_qty > 0 THEN delivered_qty / ordered_qty END AS cover, delivered_qty < ordered_qty AS is_short FROM sides
+"""
