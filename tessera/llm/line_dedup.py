@@ -2,128 +2,177 @@
 
 MinHash signatures over character shingles bring similar lines together, the
 Jaccard similarity of their texts decides, and distributed union-find keeps one
-line of each component. Only DataFrame functions are used.
+line of each component. Signatures and similarities are computed by numpy, a
+batch at a time; all else are DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tessera.llm.components import connected_components
-from tessera.llm.quality import let
 from tessera.llm.storage import stored
+from tessera.llm.words import mix
 
-_SHINGLES = r"(?s)(?=(.{5}))"
 _NO_ID = -(1 << 63)
-#: Shingles in a key of a signature, and lines in a block of a key's comparisons.
-_RUN, _BLOCK = 4, 512
-#: 64-bit words that hold the bits of a line.
-_WORDS = 32
-
-
-def _shingles(line: Column) -> Column:
-    """The distinct runs of five characters."""
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(_SHINGLES), F.lit(1)))
-
-
-def _signature(line: Column, bands: int) -> Column:
-    """``bands`` keys of a line, each the run of shingle hashes that follows a fixed mark on the ring of all hashes.
-
-    Lines that share most shingles have equal runs after some of the marks;
-    unlike ones hardly ever do, even where they share a phrase.
-    """
-    marks = F.array(*(F.lit(-(1 << 63) + i * ((1 << 64) // bands) + 1).cast("long") for i in range(bands)))
-
-    def keys(hashes: Column) -> Column:
-        ring = F.concat(hashes, F.slice(hashes, 1, _RUN))
-        start = lambda placed: F.transform(marks, lambda mark, i: F.array_position(placed, mark).cast("int") - i)
-        runs = let(F.sort_array(F.concat(hashes, marks)), lambda placed: F.transform(start(placed), lambda at: F.xxhash64(F.slice(ring, at, _RUN))))
-        return F.array_distinct(runs)
-
-    return let(F.sort_array(F.array_distinct(F.transform(_shingles(line), lambda x: F.xxhash64(x)))), keys)
+#: Lines in a block of a key's comparisons, and characters handled at a time.
+_BLOCK, _WINDOW = 512, 1 << 20
+#: Characters of a shingle of the signature, a power of two, and of one that similarity counts.
+_SIGNED, _COMPARED = 8, 5
+#: Minima in a key.
+_RUN = 3
+_M = np.uint64(0x9E3779B97F4A7C15)
+#: The seed of Spark's xxhash64.
+_SEED = 42
 
 
-def _alike(left: Column, right: Column, percent: int) -> Column:
-    """Whether two lines share ``percent`` hundredths of their five-character shingles."""
-    enough = lambda a, b: let(F.size(F.array_intersect(a, b)), lambda n: 100 * n >= percent * (F.size(a) + F.size(b) - n))
-    return let(_shingles(left), lambda a: let(_shingles(right), lambda b: enough(a, b)))
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
 
 
-def _with_bits(texts: DataFrame) -> DataFrame:
-    """For each line ``size``, the number of a line's shingles, and ``b0`` to ``b31``: 2048 bits, each flipped by every shingle that falls on it.
+def line_keys(lines: list[str], bands: int) -> np.ndarray:
+    """``bands`` keys of each line: ``_RUN`` minima each of its shingles' hashes under different permutations.
 
-    Two lines differ in at least as many shingles as bits, so the bits rule out most unlike pairs without their texts.
+    Of two lines with four fifths of their five-character shingles in common,
+    99.7 in a hundred share a key; unlike ones hardly ever do. A line shorter
+    than a shingle has itself as the only one.
     """
-    hashes = texts.select("line", F.explode(F.transform(_shingles(F.col("text")), lambda x: F.xxhash64(x))).alias("h"))
-    bits = [F.expr(f"bit_xor(CASE WHEN (h & 31) = {i} THEN shiftleft(1L, CAST(shiftright(h, 5) & 63 AS INT)) ELSE 0L END) AS b{i}") for i in range(_WORDS)]
-    return hashes.groupBy("line").agg(F.count("*").alias("size"), *bits)
-
-
-def _unlinked_pairs(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """(line, other) for lines that share a key but no component yet, unless their bits rule out likeness.
+    padded = [x.ljust(_SIGNED, "\n") for x in lines]
+    codes = _codes("\n".join(padded) + "\n" * _SIGNED)
+    size = np.fromiter(map(len, padded), np.int64, len(padded))
+    begin = np.cumsum(size + 1) - size - 1
+    end = begin + size - _SIGNED + 1
+    factor = np.random.default_rng(7).integers(0, 1 << 32, (bands * _RUN, 2), np.uint32) | np.array([1, 0], np.uint32)
+    least = np.full((len(factor), len(lines)), (1 << 32) - 1, np.uint32)
+    for a in range(0, int(end[-1]) if len(lines) else 0, _WINDOW):
+        held, step = codes[a : a + _WINDOW + _SIGNED], 1
+        while step < _SIGNED:
+            held = held[:-step] * (_M * np.uint64(2 * step + 1)) + held[step:]
+            step *= 2
+        hashes = (mix(held) >> np.uint64(32)).astype(np.uint32)
+        first, last = np.searchsorted(end, a, "right"), np.searchsorted(begin, min(a + _WINDOW, int(end[-1])))
+        some = np.arange(first, last)
+        cuts = np.stack((np.maximum(begin[some], a), np.minimum(end[some], a + _WINDOW)), axis=1) - a
+        some, cuts = some[cuts[:, 0] < cuts[:, 1]], cuts[cuts[:, 0] < cuts[:, 1]].ravel()
+        for i, (times, plus) in enumerate(factor):
+            least[i, some] = np.minimum(least[i, some], np.minimum.reduceat(hashes * times + plus, cuts)[::2])
+    keys = np.zeros((bands, len(lines)), np.uint64) + np.arange(bands, dtype=np.uint64)[:, None]
+    for i in range(_RUN):
+        keys = mix(keys * _M + least[i::_RUN])
+    return keys.T.view(np.int64) if len(lines) else np.zeros((0, bands), np.int64)
+
+
+def _sign(bands: int):
+    """Each document's line hashes (null for blank lines), and the keys of lines new in its part of a batch."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = [x.split(b"\n") if x else [] for x in part.column("text").to_pylist()]
+                distinct = list(dict.fromkeys(x for lines in texts for x in lines if x.strip()))
+                hashes = np.fromiter((xxh64_intdigest(x, _SEED) for x in distinct), np.uint64, len(distinct)).view(np.int64)
+                known = dict(zip(distinct, hashes.tolist()))
+                keys = line_keys([x.decode() for x in distinct], bands)
+                signed = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), bands).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array([len(x) for x in texts], pa.int64()), pa.array([[known.get(x) for x in lines] for lines in texts], pa.list_(pa.int64())), pa.nulls(len(texts), pa.int64()), pa.nulls(len(texts), pa.list_(pa.int64()))],
+                    names=["id", "n_lines", "lines", "line", "keys"],
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.list_(pa.int64())), pa.array(hashes), signed],
+                    names=["id", "n_lines", "lines", "line", "keys"],
+                )
+
+    return sign
+
+
+def _shingles(text: str) -> np.ndarray:
+    """Sorted distinct hashes of the runs of five characters; a shorter text is one."""
+    codes = _codes(text.ljust(_COMPARED, "\n"))
+    hashes = codes[: len(codes) - _COMPARED + 1]
+    for i in range(1, _COMPARED):
+        hashes = hashes * _M + codes[i : len(codes) - _COMPARED + 1 + i]
+    return np.unique(mix(hashes))
+
+
+def _alike(percent: int):
+    """Pairs of lines whose shingles have ``percent`` hundredths in common."""
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = []
+            for left, right in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist()):
+                a, b = _shingles(left), _shingles(right)
+                both = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) else 0
+                fits.append(100 * both >= percent * (len(a) + len(b) - both))
+            yield batch.select(["line", "other"]).filter(pa.array(fits, pa.bool_()))
+
+    return alike
+
+
+def _unlinked_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
+    """(line, other) for lines that share a key but no component yet.
 
     A key's lines are compared in blocks, so that one with many lines is spread over many tasks.
     """
-    bits = [f"b{i}" for i in range(_WORDS)]
-    held = members.join(components, members.line == components.node, "left").select("key", "line", "size", *bits, F.coalesce("component", "line").alias("component"))
+    held = members.join(components, members.line == components.node, "left").select("key", "line", F.coalesce("component", "line").alias("component"))
     held = stored(held, "key-lines")
     apart = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / _BLOCK).alias("blocks")).where("low < high")
     dealt = held.join(apart.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = dealt.select("key", F.col("block").alias("row"), every.alias("column"), "line", "size", "component", *bits)
-    right = dealt.select("key", every.alias("row"), F.col("block").alias("column"), F.col("line").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"), *(F.col(b).alias(f"other_{b}") for b in bits))
-    differ = " + ".join(f"bit_count({b} ^ other_{b})" for b in bits)
-    fits = F.expr(f"other < line AND component <> other_component AND {100 + percent} * ({differ}) <= {100 - percent} * (size + other_size)")
-    return left.join(right, ["key", "row", "column"]).where(fits).select("line", "other").distinct()
+    left = dealt.select("key", F.col("block").alias("row"), every.alias("column"), "line", "component")
+    right = dealt.select("key", every.alias("row"), F.col("block").alias("column"), F.col("line").alias("other"), F.col("component").alias("other_component"))
+    return left.join(right, ["key", "row", "column"]).where("other < line AND component <> other_component").select("line", "other").distinct()
 
 
-def repeated_lines(
-    docs: DataFrame, percent: int = 80, least_chars: int = 30, bands: int = 12, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_column`` (long), n_lines and ``repeated``, the (at, line hash) of lines to drop.
 
-    Of each component of alike lines the first stays, by id and place (``at``,
-    from 0). Lines under ``least_chars`` characters are alike only when equal;
-    blank ones always stay. A null text has no lines. Rows that share an id, or have none, count as one document,
-    so equal lines at one place of theirs stay or go together.
+    Lines are alike if they share ``percent`` hundredths of their distinct runs of
+    five characters; of each component of alike lines the first stays, by id and
+    place (``at``, from 0). Blank lines always stay. A null text has no lines.
+    Rows that share an id, or have none, count as one document, so equal lines
+    at one place of theirs stay or go together.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), F.split(text, "\n").alias("lines"))
-    signed = rows.select(
-        "id", F.when(F.size("lines") == 1, F.when(F.length(F.get("lines", F.lit(0))) > 0, 1).otherwise(0)).otherwise(F.size("lines")).cast("long").alias("n_lines"),
-        F.transform("lines", lambda x: F.when(x.rlike(r"\S"), F.struct(F.xxhash64(x).alias("line"), F.when(F.length(x) >= least_chars, _signature(x, bands)).alias("keys")))).alias("signed"),
-    )
-    signed = stored(signed, "line-signatures")
-    places = signed.select("id", F.posexplode("signed").alias("at", "x")).where("x IS NOT NULL").select("id", "at", "x.line", "x.keys")
+    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), text.alias("text"))
+    signed = stored(rows.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(_sign(bands), "id long, n_lines long, lines array<long>, line long, keys array<long>"), "line-signatures")
+    documents = signed.where("line IS NULL").select("id", "n_lines", "lines")
+    places = documents.select("id", F.posexplode("lines").alias("at", "line")).where("line IS NOT NULL")
 
-    distinct = places.where("keys IS NOT NULL").groupBy("line").agg(F.min(F.struct("id", "at", "keys")).alias("first"))
-    keys = distinct.select("line", F.explode("first.keys").alias("key"))
+    keys = signed.where("line IS NOT NULL").select("line", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("last")).where("least < last").select("key", "least")
-    members = stored(keys.join(shared, "key").select("key", "line", "least"), "line-candidates")
+    members = stored(keys.join(shared, "key").select("key", "line", "least").distinct(), "line-candidates")
 
-    wanted = members.select("line").distinct().join(distinct, "line").select("line", "first.id", "first.at")
-    per_document = wanted.groupBy("id").agg(F.collect_set(F.struct("line", "at")).alias("wanted"))
+    wanted = places.join(members.select("line").distinct(), "line").groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"))
+    per_document = wanted.groupBy("first.id").agg(F.collect_list(F.struct("line", "first.at")).alias("wanted"))
     texts = (
-        rows.join(per_document, "id").select(F.explode("wanted").alias("w"), "lines")
+        rows.join(per_document, "id").select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
         .select("w.line", F.get("lines", F.col("w.at")).alias("text")).where(F.xxhash64("text") == F.col("line")).dropDuplicates(["line"])
     )
     texts = stored(texts, "candidate-lines")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.select("line", "text"), "line").join(texts.select(F.col("line").alias("other"), F.col("text").alias("other_text")), "other")
-        return both.where(_alike(F.col("text"), F.col("other_text"), percent)).select("line", "other")
+        both = pairs.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
+        return both.select("line", "other", "text", "other_text").mapInArrow(_alike(percent), "line long, other long")
 
     # Most lines of a key are like its least one; only what that leaves apart is compared pair by pair.
     components = connected_components(linked(members.where("line <> least").select("line", F.col("least").alias("other")).distinct()))
-    others = linked(_unlinked_pairs(members.join(_with_bits(texts), "line"), components, percent))
+    others = linked(_unlinked_pairs(members, components))
     components = connected_components(components.toDF("line", "other").union(others))
 
-    grouped = places.select("id", "at", "line").join(components, places.line == components.node, "left").select("id", "at", "line", F.coalesce("component", "line").alias("group"))
+    grouped = places.join(components, places.line == components.node, "left").select("id", "at", "line", F.coalesce("component", "line").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     again = grouped.join(first, "group").where("first <> struct(id, at)").groupBy("id").agg(F.collect_set(F.struct("at", "line")).alias("repeated"))
     none = F.array().cast("array<struct<at:int,line:bigint>>")
-    return signed.select("id", "n_lines").join(again, "id", "left").select(
+    return documents.select("id", "n_lines").join(again, "id", "left").select(
         F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_column), "n_lines", F.coalesce("repeated", none).alias("repeated")
     )
 
