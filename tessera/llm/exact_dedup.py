@@ -150,7 +150,8 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     equal = stored(suspects.groupBy("digest", "text").count().where("count > 1").select("digest"), "repeated-texts")
     texts = signed.where("owner IS NULL").select("id", "chars", "row", "digest")
     best = F.max(F.struct("chars", F.bitwise_not("id").alias("id"), "row")).alias("best")
-    groups = texts.join(equal, "digest").groupBy("digest").agg(F.count("*").alias("n"), best)
+    # Counted before they are joined, a large group is one row of each task.
+    groups = texts.groupBy("digest").agg(F.count("*").alias("n"), best).join(equal, "digest")
     return texts.join(groups, "digest", "left").select(
         F.col("id").alias(id_column), F.when(F.col("n").isNull(), F.col("id")).otherwise(F.bitwise_not("best.id")).alias("keep_id"),
         F.coalesce("n", F.lit(1)).alias("group_size"), F.coalesce(F.col("best.row") == F.col("row"), F.lit(True)).alias("kept"), "digest",
