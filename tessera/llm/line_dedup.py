@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,6 +27,7 @@ _BLOCK, _WINDOW = 512, 1 << 20
 _SIGNED, _COMPARED = 8, 5
 #: Minima in a key.
 _RUN = 3
+_SKETCH = [f"s{i}" for i in range(_RUN)]
 _M = np.uint64(0x9E3779B97F4A7C15)
 #: The seed of Spark's xxhash64.
 _SEED = 42
@@ -36,12 +37,13 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
 
 
-def line_keys(lines: list[str], bands: int) -> np.ndarray:
-    """``bands`` keys of each line: ``_RUN`` minima each of its shingles' hashes under different permutations.
+def line_keys(lines: list[str], bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """``bands`` (up to 16) keys of each line: ``_RUN`` minima each of its shingles' hashes under different permutations.
 
     Of two lines with four fifths of their five-character shingles in common,
     99.7 in a hundred share a key; unlike ones hardly ever do. A line shorter
-    than a shingle has itself as the only one.
+    than a shingle has itself as the only one. The second array holds four bits
+    of each minimum, packed in ``_RUN`` numbers for each line.
     """
     padded = [x.ljust(_SIGNED, "\n") for x in lines]
     codes = _codes("\n".join(padded) + "\n" * _SIGNED)
@@ -65,12 +67,34 @@ def line_keys(lines: list[str], bands: int) -> np.ndarray:
     keys = np.zeros((bands, len(lines)), np.uint64) + np.arange(bands, dtype=np.uint64)[:, None]
     for i in range(_RUN):
         keys = mix(keys * _M + least[i::_RUN])
-    return keys.T.view(np.int64) if len(lines) else np.zeros((0, bands), np.int64)
+    sketch = np.stack([(least[i::_RUN].astype(np.uint64) >> np.uint64(8) & np.uint64(15)) << np.arange(0, 4 * bands, 4, dtype=np.uint64)[:, None] for i in range(_RUN)])
+    return np.ascontiguousarray(keys.T).view(np.int64), np.ascontiguousarray(np.bitwise_or.reduce(sketch, axis=1).T).view(np.int64)
+
+
+def least_agreement(percent: int, bands: int) -> int:
+    """How many minima of two lines agree in four bits at least, if ``percent`` hundredths of their five-character shingles do.
+
+    Edits far from each other part most shingles; five standard deviations below what is then expected.
+    """
+    edits = (100 - percent) / (100 + percent) / _COMPARED
+    shared = max(1 - _SIGNED * edits, 0) / (1 + _SIGNED * edits)
+    chance, n = shared + (1 - shared) / 16, bands * _RUN
+    return int(n * chance - 5 * (n * chance * (1 - chance)) ** 0.5)
+
+
+def _may_be_alike(percent: int, bands: int) -> Column:
+    """Whether the sketches of two lines, ``s0`` and so on and ``other_s0`` and so on, agree often enough."""
+    apart = [f"(s{i} ^ other_s{i})" for i in range(_RUN)]
+    ones = int("1" * 16, 16)
+    differ = " + ".join(f"bit_count(({x} | shiftright({x}, 1) | shiftright({x}, 2) | shiftright({x}, 3)) & {ones}L)" for x in apart)
+    return F.expr(f"{bands * _RUN} - ({differ}) >= {least_agreement(percent, bands)}")
 
 
 def _sign(bands: int):
     """Each document's line hashes (null for blank lines), and the keys of lines new in its part of a batch."""
 
+    names = ["id", "n_lines", "lines", "line", "keys", "sketch"]
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -79,15 +103,16 @@ def _sign(bands: int):
                 distinct = list(dict.fromkeys(x for lines in texts for x in lines if x.strip()))
                 hashes = np.fromiter((xxh64_intdigest(x, _SEED) for x in distinct), np.uint64, len(distinct)).view(np.int64)
                 known = dict(zip(distinct, hashes.tolist()))
-                keys = line_keys([x.decode() for x in distinct], bands)
+                keys, sketches = line_keys([x.decode() for x in distinct], bands)
+                sketched = pa.FixedSizeListArray.from_arrays(pa.array(sketches.ravel()), _RUN).cast(pa.list_(pa.int64()))
                 signed = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), bands).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(x) for x in texts], pa.int64()), pa.array([[known.get(x) for x in lines] for lines in texts], pa.list_(pa.int64())), pa.nulls(len(texts), pa.int64()), pa.nulls(len(texts), pa.list_(pa.int64()))],
-                    names=["id", "n_lines", "lines", "line", "keys"],
+                    [part.column("id"), pa.array([len(x) for x in texts], pa.int64()), pa.array([[known.get(x) for x in lines] for lines in texts], pa.list_(pa.int64())), pa.nulls(len(texts), pa.int64()), *[pa.nulls(len(texts), pa.list_(pa.int64()))] * 2],
+                    names=names,
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.list_(pa.int64())), pa.array(hashes), signed],
-                    names=["id", "n_lines", "lines", "line", "keys"],
+                    [pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.list_(pa.int64())), pa.array(hashes), signed, sketched],
+                    names=names,
                 )
 
     return sign
@@ -117,19 +142,19 @@ def _alike(percent: int):
     return alike
 
 
-def _unlinked_pairs(members: DataFrame, components: DataFrame) -> DataFrame:
-    """(line, other) for lines that share a key but no component yet.
+def _unlinked_pairs(members: DataFrame, components: DataFrame, fits: Column) -> DataFrame:
+    """(line, other) for lines that share a key but no component yet, and whose sketches fit.
 
     A key's lines are compared in blocks, so that one with many lines is spread over many tasks.
     """
-    held = members.join(components, members.line == components.node, "left").select("key", "line", F.coalesce("component", "line").alias("component"))
+    held = members.join(components, members.line == components.node, "left").select("key", "line", *_SKETCH, F.coalesce("component", "line").alias("component"))
     held = stored(held, "key-lines")
     apart = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / _BLOCK).alias("blocks")).where("low < high")
     dealt = held.join(apart.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = dealt.select("key", F.col("block").alias("row"), every.alias("column"), "line", "component")
-    right = dealt.select("key", every.alias("row"), F.col("block").alias("column"), F.col("line").alias("other"), F.col("component").alias("other_component"))
-    return left.join(right, ["key", "row", "column"]).where("other < line AND component <> other_component").select("line", "other").distinct()
+    left = dealt.select("key", F.col("block").alias("row"), every.alias("column"), "line", "component", *_SKETCH)
+    right = dealt.select("key", every.alias("row"), F.col("block").alias("column"), F.col("line").alias("other"), F.col("component").alias("other_component"), *(F.col(s).alias(f"other_{s}") for s in _SKETCH))
+    return left.join(right, ["key", "row", "column"]).where(F.expr("other < line AND component <> other_component") & fits).select("line", "other").distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -143,7 +168,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_colum
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), text.alias("text"))
-    signed = stored(rows.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(_sign(bands), "id long, n_lines long, lines array<long>, line long, keys array<long>"), "line-signatures")
+    signed = stored(rows.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(_sign(bands), "id long, n_lines long, lines array<long>, line long, keys array<long>, sketch array<long>"), "line-signatures")
     documents = signed.where("line IS NULL").select("id", "n_lines", "lines")
     places = documents.select("id", F.posexplode("lines").alias("at", "line")).where("line IS NOT NULL")
 
@@ -157,15 +182,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_colum
         rows.join(per_document, "id").select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
         .select("w.line", F.get("lines", F.col("w.at")).alias("text")).where(F.xxhash64("text") == F.col("line")).dropDuplicates(["line"])
     )
-    texts = stored(texts, "candidate-lines")
+    sketches = signed.where("line IS NOT NULL").select("line", *(F.get("sketch", F.lit(i)).alias(s) for i, s in enumerate(_SKETCH))).dropDuplicates(["line"])
+    texts, fits = stored(texts.join(sketches, "line"), "candidate-lines"), _may_be_alike(percent, bands)
 
     def linked(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
+        both = pairs.join(texts, "line").join(texts.toDF("other", "other_text", *(f"other_{s}" for s in _SKETCH)), "other").where(fits)
         return both.select("line", "other", "text", "other_text").mapInArrow(_alike(percent), "line long, other long")
 
     # Most lines of a key are like its least one; only what that leaves apart is compared pair by pair.
     components = connected_components(linked(members.where("line <> least").select("line", F.col("least").alias("other")).distinct()))
-    others = linked(_unlinked_pairs(members, components))
+    others = linked(_unlinked_pairs(members.join(texts.drop("text"), "line"), components, fits))
     components = connected_components(components.toDF("line", "other").union(others))
 
     grouped = places.join(components, places.line == components.node, "left").select("id", "at", "line", F.coalesce("component", "line").alias("group"))
