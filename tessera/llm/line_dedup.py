@@ -25,6 +25,8 @@ _NO_ID = -(1 << 63)
 _BLOCK, _WINDOW = 512, 1 << 20
 #: Characters of a shingle of the signature, a power of two, and of one that similarity counts.
 _SIGNED, _COMPARED = 8, 5
+#: Numbers, far from each other, that choose the hubs of a key.
+_HUBS = [(k - 4 << 61) + (0x123456789ABCDEF * k >> 3) for k in range(8)]
 #: Minima in a key.
 _RUN = 3
 _SKETCH = [f"s{i}" for i in range(_RUN)]
@@ -173,8 +175,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_colum
     places = documents.select("id", F.posexplode("lines").alias("at", "line")).where("line IS NOT NULL")
 
     keys = signed.where("line IS NOT NULL").select("line", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("line").alias("least"), F.max("line").alias("last")).where("least < last").select("key", "least")
-    members = stored(keys.join(shared, "key").select("key", "line", "least").distinct(), "line-candidates")
+    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
+    members = stored(keys.join(shared, "key").select("key", "line").distinct(), "line-candidates")
 
     wanted = places.join(members.select("line").distinct(), "line").groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"))
     per_document = wanted.groupBy("first.id").agg(F.collect_list(F.struct("line", "first.at")).alias("wanted"))
@@ -189,8 +191,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_colum
         both = pairs.join(texts, "line").join(texts.toDF("other", "other_text", *(f"other_{s}" for s in _SKETCH)), "other").where(fits)
         return both.select("line", "other", "text", "other_text").mapInArrow(_alike(percent), "line long, other long")
 
-    # Most lines of a key are like its least one; only what that leaves apart is compared pair by pair.
-    components = connected_components(linked(members.where("line <> least").select("line", F.col("least").alias("other")).distinct()))
+    # Most lines of a key are like one of its hubs; only what these leave apart is compared pair by pair.
+    nearest = [F.min(F.col("line").bitwiseXOR(F.lit(n))).bitwiseXOR(F.lit(n)) for n in _HUBS]
+    hubs = members.groupBy("key").agg(F.array_distinct(F.array(*nearest)).alias("hubs"))
+    near = members.join(hubs, "key").select("line", F.explode("hubs").alias("other")).where("line <> other").select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other"))
+    components = connected_components(linked(near.distinct()))
     others = linked(_unlinked_pairs(members.join(texts.drop("text"), "line"), components, fits))
     components = connected_components(components.toDF("line", "other").union(others))
 
