@@ -492,7 +492,7 @@ _QTY = _strip_sql("qty_text")
 VENUE_STOCK_COVER_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
 parsed AS (SELECT {_venue_sql('venue_code')} AS venue_id, CAST(date_trunc('week', {_dates_sql('delivered_text')}) AS DATE) AS week_start,
-             CASE WHEN regexp_full_match({_QTY}, '[0-9]+(\.0)?') THEN CAST(TRY_CAST({_QTY} AS DOUBLE) AS BIGINT) END AS qty FROM {_DISTINCT_SQL}),
+             CASE WHEN regexp_full_match({_QTY}, '[0-9]+([.]0)?') THEN CAST(TRY_CAST({_QTY} AS DOUBLE) AS BIGINT) END AS qty FROM {_DISTINCT_SQL}),
 delivered AS (SELECT venue_id, week_start, sum(qty) AS qty FROM parsed
               WHERE venue_id IS NOT NULL AND week_start IS NOT NULL AND qty IS NOT NULL GROUP BY 1, 2),
 lines AS (SELECT DISTINCT ON (bill_id, line_no) * FROM bill_lines),
