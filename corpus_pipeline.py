@@ -21,19 +21,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the least id, of each group with nearly the same five-word shingles."""
-    found = similarity_join.join_similar(docs, percent=80, words=5)
-    others = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that of the least id, of each group with nearly the same five-word shingles.
+
+    Documents are told apart by id and text, so an id that is missing or
+    repeated loses no text; of rows equal in both one stays. Documents without words all stay.
+    """
+    rows = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    found = similarity_join.join_similar(rows, percent=80, words=5, id_column="__row").where("n_shingles > 0")
+    groups = found.groupBy("__row").agg(F.min("component_id").alias("group"), F.count("*").alias("copies"))
+    named = rows.select("__row", "doc_id").distinct().join(groups, "__row")
+    first = named.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"].alias("first"), F.sum("copies").alias("n")).where("n > 1")
+    decided = stored(groups.join(first, "group").select("__row", (F.col("__row") == F.col("first")).alias("__stays")), "similar-groups")
+    alone = rows.join(decided, "__row", "left_anti")
+    chosen = rows.join(decided.where("__stays"), "__row", "left_semi").dropDuplicates(["__row"])
+    return alone.union(chosen).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with every credential replaced by a mark."""
+    """Documents with every credential replaced by a mark; findings belong to a text, whatever its id."""
     found = secret_scan.scan_versions(docs, secret_scan.new_ledger(spark)).where(F.size("findings") > 0)
-    spans = found.select("doc_id", "findings").dropDuplicates(["doc_id"])
+    spans = found.select(F.col("blob").alias("__blob"), F.col("findings").alias("__findings")).dropDuplicates(["__blob"])
     redact = F.udf(secret_scan.redact, "string", useArrow=True)
-    joined = docs.join(spans, "doc_id", "left")
-    return with_length(joined.withColumn("text", redact("text", "findings")).select(*docs.columns))
+    joined = docs.withColumn("__blob", F.unhex(F.sha2("text", 256))).join(spans, "__blob", "left")
+    return with_length(joined.withColumn("text", redact("text", "__findings")).select(*docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
