@@ -19,6 +19,8 @@ from pyspark.sql import types as T
 from tessera.llm.words import mix, shingle_hashes, word_hashes
 
 HASHES = 128
+#: Ids drawn for each range of ids, to find where it begins.
+_SAMPLED = 40
 _RANDOM = np.random.default_rng(20240229)
 _FACTOR = _RANDOM.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _RANDOM.integers(0, 1 << 32, HASHES, np.uint32)
@@ -62,9 +64,9 @@ def with_next_document(docs: DataFrame, id_column: str = "doc_id", text_column:
     lowest = -(1 << 63)
     ids = rows.select(F.coalesce("id", F.lit(lowest)).alias("id"))
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = ids.stat.approxQuantile("id", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
-    first = ids.agg(F.min("id")).first()[0]
-    begins = np.array(sorted({int(x) for x in cuts} | {first or 0}), np.int64)
+    first, count = ids.agg(F.min("id"), F.count("*")).first()
+    sample = sorted(row.id for row in ids.sample(min(1.0, _SAMPLED * ranges / max(count, 1)), 7).collect())
+    begins = np.array(sorted({*sample[_SAMPLED::_SAMPLED], first or 0}), np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

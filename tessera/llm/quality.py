@@ -16,8 +16,8 @@ from tessera.llm.storage import stored
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
-#: Shares of a text whose upper limit adapts, and how far above zero a limit lies at least.
-SHARES = {"symbol_share": 0.05, "dup_line_share": 0.3, "repeat_share": 0.1, "capital_share": 0.3, "long_word_share": 0.1}
+#: Shares of a text whose upper limit adapts, and what a text may always exceed its group's usual range by.
+SHARES = {"symbol_share": 0.02, "dup_line_share": 0.2, "repeat_share": 0.05, "capital_share": 0.02, "long_word_share": 0.02}
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,21 +68,25 @@ def measure_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return docs.select(*kept, found.alias("measures")).select(*kept, *(F.col("measures")[n].alias(n) for n in names))
 
 
-def adaptive_limits(measured: DataFrame, groups: list[str], least_rows: int = 200, spread: float = 6.0) -> DataFrame:
-    """Upper limits of each share per group: the third quartile plus ``spread`` quartile ranges.
+def adaptive_limits(measured: DataFrame, groups: list[str], quantile: float = 0.9, spread: float = 2.0, prior_rows: int = 200) -> DataFrame:
+    """Upper limits of each share per group: a high quantile plus ``spread`` times its distance from the median.
 
-    A group of fewer than ``least_rows`` rows takes the limits of all rows
-    that share its first column, from the merged sketches.
+    Up to a tenth of a group may be junk without moving its limits. All rows that share a
+    group's first column count as ``prior_rows`` rows of it, so the limits of a
+    small group lie near theirs, and those of a large one follow its own rows.
     """
     sketches = measured.groupBy(*groups).agg(F.count("*").alias("rows"), *(F.kll_sketch_agg_double(F.col(s)).alias(s) for s in SHARES))
     wide = sketches.groupBy(groups[0]).agg(*(F.kll_merge_agg_double(s).alias(f"{s}_wide") for s in SHARES))
 
-    def limit(share: str, floor: float) -> Column:
-        sketch = F.when(F.col("rows") >= least_rows, F.col(share)).otherwise(F.col(f"{share}_wide"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(floor), high + spread * (high - low)).alias(f"{share}_limit")
+    def limit(sketch: str) -> Column:
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, quantile))
+        return high + spread * (high - middle)
 
-    return sketches.join(wide, groups[0]).select(*groups, *(limit(*x) for x in SHARES.items()))
+    def mixed(share: str, slack: float) -> Column:
+        own, prior = F.col("rows") * limit(share), prior_rows * limit(f"{share}_wide")
+        return ((own + prior) / (F.col("rows") + prior_rows) + slack).alias(f"{share}_limit")
+
+    return sketches.join(wide, groups[0]).select(*groups, *(mixed(*x) for x in SHARES.items()))
 
 
 def judge_quality(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", source_column: str = "source") -> DataFrame:

@@ -34,7 +34,7 @@ RULES = (
     SecretRule("assign", 1, r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     SecretRule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
     SecretRule("hex", 1, r"[0-9a-f]{32,}"),
-    SecretRule("jwt", 1, r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    SecretRule("jwt", 2, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("forge", 1, r"(?:gh[pousr]|glpat)[_-][A-Za-z0-9_-]{20,}"),
     SecretRule("chat", 1, r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("pem", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
