@@ -144,6 +144,14 @@ def _alike(percent: int):
     return alike
 
 
+def _hub_pairs(members: DataFrame, numbers: list[int]) -> DataFrame:
+    """(line, other) for the lines of each key and its hubs, the lines nearest to ``numbers``, if of different components."""
+    nearest = [F.min(F.struct(F.col("line").bitwiseXOR(F.lit(n)).alias("distance"), "line", "component")) for n in numbers]
+    hubs = members.groupBy("key").agg(F.array_distinct(F.array(*(F.struct(x["line"].alias("line"), x["component"].alias("component")) for x in nearest))).alias("hubs"))
+    pairs = members.join(hubs, "key").select("line", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
+    return pairs.select(F.greatest("line", "hub.line").alias("line"), F.least("line", "hub.line").alias("other")).distinct()
+
+
 def _unlinked_pairs(members: DataFrame, components: DataFrame, fits: Column) -> DataFrame:
     """(line, other) for lines that share a key but no component yet, and whose sketches fit.
 
@@ -191,11 +199,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_colum
         both = pairs.join(texts, "line").join(texts.toDF("other", "other_text", *(f"other_{s}" for s in _SKETCH)), "other").where(fits)
         return both.select("line", "other", "text", "other_text").mapInArrow(_alike(percent), "line long, other long")
 
-    # Most lines of a key are like one of its hubs; only what these leave apart is compared pair by pair.
-    nearest = [F.min(F.col("line").bitwiseXOR(F.lit(n))).bitwiseXOR(F.lit(n)) for n in _HUBS]
-    hubs = members.groupBy("key").agg(F.array_distinct(F.array(*nearest)).alias("hubs"))
-    near = members.join(hubs, "key").select("line", F.explode("hubs").alias("other")).where("line <> other").select(F.greatest("line", "other").alias("line"), F.least("line", "other").alias("other"))
-    components = connected_components(linked(near.distinct()))
+    # Most lines of a key are like its first hub; the other hubs, and then single pairs, are only for what is left apart.
+    components = connected_components(linked(_hub_pairs(members.withColumn("component", F.col("line")), _HUBS[:1])))
+    apart = members.join(components, members.line == components.node, "left").select("key", "line", F.coalesce("component", "line").alias("component"))
+    components = connected_components(components.toDF("line", "other").union(linked(_hub_pairs(apart, _HUBS[1:]))))
     others = linked(_unlinked_pairs(members.join(texts.drop("text"), "line"), components, fits))
     components = connected_components(components.toDF("line", "other").union(others))
 
