@@ -12,24 +12,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tessera.llm.components import connected_components
+from tessera.llm.similarity_join import link_sets
 from tessera.llm.storage import stored
 from tessera.llm.words import mix
 
 _NO_ID = -(1 << 63)
-#: Lines in a block of a key's comparisons, and characters handled at a time.
+#: Lines and characters in a block of a group's comparisons; so many characters are also signed at a time.
 _BLOCK, _WINDOW = 512, 1 << 20
 #: Characters of a shingle of the signature, a power of two, and of one that similarity counts.
 _SIGNED, _COMPARED = 8, 5
-#: Numbers, far from each other, that choose the hubs of a key.
-_HUBS = [(k - 4 << 61) + (0x123456789ABCDEF * k >> 3) for k in range(8)]
 #: Minima in a key.
 _RUN = 3
-_SKETCH = [f"s{i}" for i in range(_RUN)]
 _M = np.uint64(0x9E3779B97F4A7C15)
 #: The seed of Spark's xxhash64.
 _SEED = 42
@@ -39,13 +37,12 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
 
 
-def line_keys(lines: list[str], bands: int) -> tuple[np.ndarray, np.ndarray]:
+def line_keys(lines: list[str], bands: int) -> np.ndarray:
     """``bands`` (up to 16) keys of each line: ``_RUN`` minima each of its shingles' hashes under different permutations.
 
     Of two lines with four fifths of their five-character shingles in common,
     99.7 in a hundred share a key; unlike ones hardly ever do. A line shorter
-    than a shingle has itself as the only one. The second array holds four bits
-    of each minimum, packed in ``_RUN`` numbers for each line.
+    than a shingle has itself as the only one.
     """
     padded = [x.ljust(_SIGNED, "\n") for x in lines]
     codes = _codes("\n".join(padded) + "\n" * _SIGNED)
@@ -57,7 +54,7 @@ def line_keys(lines: list[str], bands: int) -> tuple[np.ndarray, np.ndarray]:
     for a in range(0, int(end[-1]) if len(lines) else 0, _WINDOW):
         held, step = codes[a : a + _WINDOW + _SIGNED], 1
         while step < _SIGNED:
-            held = held[:-step] * (_M * np.uint64(2 * step + 1)) + held[step:]
+            held = held[:-step] * (np.array([2 * step + 1], np.uint64) * _M) + held[step:]
             step *= 2
         hashes = (mix(held) >> np.uint64(32)).astype(np.uint32)
         first, last = np.searchsorted(end, a, "right"), np.searchsorted(begin, min(a + _WINDOW, int(end[-1])))
@@ -69,33 +66,13 @@ def line_keys(lines: list[str], bands: int) -> tuple[np.ndarray, np.ndarray]:
     keys = np.zeros((bands, len(lines)), np.uint64) + np.arange(bands, dtype=np.uint64)[:, None]
     for i in range(_RUN):
         keys = mix(keys * _M + least[i::_RUN])
-    sketch = np.stack([(least[i::_RUN].astype(np.uint64) >> np.uint64(8) & np.uint64(15)) << np.arange(0, 4 * bands, 4, dtype=np.uint64)[:, None] for i in range(_RUN)])
-    return np.ascontiguousarray(keys.T).view(np.int64), np.ascontiguousarray(np.bitwise_or.reduce(sketch, axis=1).T).view(np.int64)
-
-
-def least_agreement(percent: int, bands: int) -> int:
-    """How many minima of two lines agree in four bits at least, if ``percent`` hundredths of their five-character shingles do.
-
-    Edits far from each other part most shingles; five standard deviations below what is then expected.
-    """
-    edits = (100 - percent) / (100 + percent) / _COMPARED
-    shared = max(1 - _SIGNED * edits, 0) / (1 + _SIGNED * edits)
-    chance, n = shared + (1 - shared) / 16, bands * _RUN
-    return int(n * chance - 5 * (n * chance * (1 - chance)) ** 0.5)
-
-
-def _may_be_alike(percent: int, bands: int) -> Column:
-    """Whether the sketches of two lines, ``s0`` and so on and ``other_s0`` and so on, agree often enough."""
-    apart = [f"(s{i} ^ other_s{i})" for i in range(_RUN)]
-    ones = int("1" * 16, 16)
-    differ = " + ".join(f"bit_count(({x} | shiftright({x}, 1) | shiftright({x}, 2) | shiftright({x}, 3)) & {ones}L)" for x in apart)
-    return F.expr(f"{bands * _RUN} - ({differ}) >= {least_agreement(percent, bands)}")
+    return np.ascontiguousarray(keys.T).view(np.int64)
 
 
 def _sign(bands: int):
     """Each document's line hashes (null for blank lines), and the keys of lines new in its part of a batch."""
 
-    names = ["id", "n_lines", "lines", "line", "keys", "sketch"]
+    names = ["id", "n_lines", "lines", "line", "keys"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,15 +82,14 @@ def _sign(bands: int):
                 distinct = list(dict.fromkeys(x for lines in texts for x in lines if x.strip()))
                 hashes = np.fromiter((xxh64_intdigest(x, _SEED) for x in distinct), np.uint64, len(distinct)).view(np.int64)
                 known = dict(zip(distinct, hashes.tolist()))
-                keys, sketches = line_keys([x.decode() for x in distinct], bands)
-                sketched = pa.FixedSizeListArray.from_arrays(pa.array(sketches.ravel()), _RUN).cast(pa.list_(pa.int64()))
+                keys = line_keys([x.decode() for x in distinct], bands)
                 signed = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), bands).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(x) for x in texts], pa.int64()), pa.array([[known.get(x) for x in lines] for lines in texts], pa.list_(pa.int64())), pa.nulls(len(texts), pa.int64()), *[pa.nulls(len(texts), pa.list_(pa.int64()))] * 2],
+                    [part.column("id"), pa.array([len(x) for x in texts], pa.int64()), pa.array([[known.get(x) for x in lines] for lines in texts], pa.list_(pa.int64())), pa.nulls(len(texts), pa.int64()), pa.nulls(len(texts), pa.list_(pa.int64()))],
                     names=names,
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.list_(pa.int64())), pa.array(hashes), signed, sketched],
+                    [pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.int64()), pa.nulls(len(distinct), pa.list_(pa.int64())), pa.array(hashes), signed],
                     names=names,
                 )
 
@@ -129,42 +105,61 @@ def _shingles(text: str) -> np.ndarray:
     return np.unique(mix(hashes))
 
 
-def _alike(percent: int):
-    """Pairs of lines whose shingles have ``percent`` hundredths in common."""
+def _linked(texts: list[str], percent: int, side: np.ndarray | None) -> np.ndarray:
+    """The component of each text, as the position of its first member; with ``side``, only texts of different sides are compared."""
+    held = [_shingles(x) for x in texts]
+    sizes = np.array([len(x) for x in held])
+    _, place, often = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
+    rank = np.empty(len(often), np.int64)
+    rank[np.argsort(often, kind="stable")] = np.arange(len(often))
+    alone = np.count_nonzero(often == 1)
+    ranks = [np.sort(x) for x in np.split(rank[place], np.cumsum(sizes)[:-1])]
+    shared = [x[np.searchsorted(x, alone) :] for x in ranks]
+    return link_sets(sizes, shared, percent, side) if alone < len(often) else np.arange(len(texts))
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fits = []
-            for left, right in zip(batch.column("text").to_pylist(), batch.column("other_text").to_pylist()):
-                a, b = _shingles(left), _shingles(right)
-                both = len(np.intersect1d(a, b, assume_unique=True)) if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) else 0
-                fits.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["line", "other"]).filter(pa.array(fits, pa.bool_()))
 
-    return alike
+def _compare(percent: int):
+    """Links within each group, and between the blocks ``left`` and ``right`` of a large one; rows come sorted by these."""
 
+    def links(group: pa.Table) -> pa.RecordBatch:
+        line, block = group.column("line").to_numpy(), group.column("block").to_numpy()
+        apart = group.column("left")[0] != group.column("right")[0]
+        first = _linked(group.column("text").to_pylist(), percent, block if apart else None)
+        more = first != np.arange(len(first))
+        return pa.RecordBatch.from_arrays([pa.array(line[more]), pa.array(line[first[more]])], names=["line", "other"])
 
-def _hub_pairs(members: DataFrame, numbers: list[int]) -> DataFrame:
-    """(line, other) for the lines of each key and its hubs, the lines nearest to ``numbers``, if of different components."""
-    nearest = [F.min(F.struct(F.col("line").bitwiseXOR(F.lit(n)).alias("distance"), "line", "component")) for n in numbers]
-    hubs = members.groupBy("key").agg(F.array_distinct(F.array(*(F.struct(x["line"].alias("line"), x["component"].alias("component")) for x in nearest))).alias("hubs"))
-    pairs = members.join(hubs, "key").select("line", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
-    return pairs.select(F.greatest("line", "hub.line").alias("line"), F.least("line", "hub.line").alias("other")).distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([begun, rows]) if begun else rows
+            named = np.stack([rows.column(x).to_numpy() for x in ("group", "left", "right")])
+            cuts = [0, *(np.flatnonzero((named[:, 1:] != named[:, :-1]).any(axis=0)) + 1).tolist()]
+            for a, b in zip(cuts, cuts[1:]):
+                yield links(rows.slice(a, b - a))
+            begun = rows.slice(cuts[-1])
+        if begun:
+            yield links(begun)
 
+    return compare
 
-def _unlinked_pairs(members: DataFrame, components: DataFrame, fits: Column) -> DataFrame:
-    """(line, other) for lines that share a key but no component yet, and whose sketches fit.
 
-    A key's lines are compared in blocks, so that one with many lines is spread over many tasks.
+def _links(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """(line, other) that join all alike lines of each group; ``groups`` has (node, component), ``texts`` (line, text).
+
+    A group is dealt into blocks of bounded size, and each pair of blocks is
+    compared by itself, so one with many lines is spread over many tasks.
     """
-    held = members.join(components, members.line == components.node, "left").select("key", "line", *_SKETCH, F.coalesce("component", "line").alias("component"))
-    held = stored(held, "key-lines")
-    apart = held.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / _BLOCK).alias("blocks")).where("low < high")
-    dealt = held.join(apart.select("key", "blocks"), "key").withColumn("block", F.pmod(F.xxhash64("line"), "blocks"))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = dealt.select("key", F.col("block").alias("row"), every.alias("column"), "line", "component", *_SKETCH)
-    right = dealt.select("key", every.alias("row"), F.col("block").alias("column"), F.col("line").alias("other"), F.col("component").alias("other_component"), *(F.col(s).alias(f"other_{s}") for s in _SKETCH))
-    return left.join(right, ["key", "row", "column"]).where(F.expr("other < line AND component <> other_component") & fits).select("line", "other").distinct()
+    held = texts.join(groups, texts.line == groups.node).select(F.col("component").alias("group"), "line", "text")
+    size = F.greatest(F.count("*") / _BLOCK, F.sum(F.length("text")) / _WINDOW)
+    blocks = held.groupBy("group").agg(F.ceil(size).alias("blocks"), F.count("*").alias("n")).where("n > 1")
+    pairs = F.expr("transform(sequence(0, blocks - 1), other -> struct(least(block, other) AS left, greatest(block, other) AS right))")
+    dealt = held.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("line"), "blocks")).withColumn("pair", F.explode(pairs))
+    sorted_rows = (
+        dealt.select("group", "pair.left", "pair.right", "block", "line", "text")
+        .repartition("group", "left", "right").sortWithinPartitions("group", "left", "right")
+    )
+    return sorted_rows.mapInArrow(_compare(percent), "line long, other long")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -178,33 +173,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_colum
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("id"), text.alias("text"))
-    signed = stored(rows.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(_sign(bands), "id long, n_lines long, lines array<long>, line long, keys array<long>, sketch array<long>"), "line-signatures")
+    signed = stored(rows.select("id", F.col("text").cast("binary").alias("text")).mapInArrow(_sign(bands), "id long, n_lines long, lines array<long>, line long, keys array<long>"), "line-signatures")
     documents = signed.where("line IS NULL").select("id", "n_lines", "lines")
     places = documents.select("id", F.posexplode("lines").alias("at", "line")).where("line IS NOT NULL")
 
+    # Lines that a chain of shared keys connects are compared with each other, and with no others.
     keys = signed.where("line IS NOT NULL").select("line", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key")
-    members = stored(keys.join(shared, "key").select("key", "line").distinct(), "line-candidates")
+    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key", "low")
+    groups = connected_components(keys.join(shared, "key").where("line <> low").select("line", "low"))
 
-    wanted = places.join(members.select("line").distinct(), "line").groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"))
+    wanted = places.join(groups, places.line == groups.node).groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"))
     per_document = wanted.groupBy("first.id").agg(F.collect_list(F.struct("line", "first.at")).alias("wanted"))
     texts = (
         rows.join(per_document, "id").select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
         .select("w.line", F.get("lines", F.col("w.at")).alias("text")).where(F.xxhash64("text") == F.col("line")).dropDuplicates(["line"])
     )
-    sketches = signed.where("line IS NOT NULL").select("line", *(F.get("sketch", F.lit(i)).alias(s) for i, s in enumerate(_SKETCH))).dropDuplicates(["line"])
-    texts, fits = stored(texts.join(sketches, "line"), "candidate-lines"), _may_be_alike(percent, bands)
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts, "line").join(texts.toDF("other", "other_text", *(f"other_{s}" for s in _SKETCH)), "other").where(fits)
-        return both.select("line", "other", "text", "other_text").mapInArrow(_alike(percent), "line long, other long")
-
-    # Most lines of a key are like its first hub; the other hubs, and then single pairs, are only for what is left apart.
-    components = connected_components(linked(_hub_pairs(members.withColumn("component", F.col("line")), _HUBS[:1])))
-    apart = members.join(components, members.line == components.node, "left").select("key", "line", F.coalesce("component", "line").alias("component"))
-    components = connected_components(components.toDF("line", "other").union(linked(_hub_pairs(apart, _HUBS[1:]))))
-    others = linked(_unlinked_pairs(members.join(texts.drop("text"), "line"), components, fits))
-    components = connected_components(components.toDF("line", "other").union(others))
+    components = connected_components(_links(stored(texts, "candidate-lines"), groups, percent))
 
     grouped = places.join(components, places.line == components.node, "left").select("id", "at", "line", F.coalesce("component", "line").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
