@@ -16,9 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.alike import alike_links, shared_key_groups
+from tessera.llm.components import connected_components
+from tessera.llm.storage import stored
 from tessera.llm.words import mix, shingle_hashes, word_hashes
 
 HASHES = 128
+#: Values in a band: of texts with four fifths of their shingles in common, 99.8 in a hundred share one of the 21 bands.
+_BAND = 6
+#: What separates words.
+_BLANKS = " \t\n\v\f\r"
 #: Ids drawn for each range of ids, to find where it begins.
 _SAMPLED = 40
 _RANDOM = np.random.default_rng(20240229)
@@ -98,3 +105,43 @@ def fingerprint_column(text_column: str) -> Column:
         return pd.Series([fingerprint(text) for text in texts], dtype=object)
 
     return prints(text_column)
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's id and text hash, and a key for each band of its fingerprint (none for a text without words)."""
+    bands = HASHES // _BAND
+    for batch in batches:
+        prints = [fingerprint(x) if x.strip(_BLANKS) else None for x in batch.column("text").to_pylist()]
+        worded = np.array([x is not None for x in prints], bool)
+        values = np.frombuffer(b"".join(x for x in prints if x), "<u2").reshape(-1, HASHES).astype(np.uint64)
+        keys = np.zeros((len(values), bands), np.uint64) + np.arange(bands, dtype=np.uint64)
+        for i in range(_BAND):
+            keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, i : bands * _BAND : _BAND])
+        ends = np.concatenate([[0], np.cumsum(worded * bands)]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("node"), lists], names=["id", "node", "keys"])
+
+
+def _word_shingles(text: str) -> np.ndarray:
+    return np.unique(shingle_hashes(word_hashes(text.encode()), 5))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per distinct text: text_hash (Spark's xxhash64, of an empty text for null) and class_id, the least id of its class.
+
+    Texts are near duplicates if ``percent`` hundredths of their distinct
+    five-word shingles are shared; a shorter text is one shingle. Those that
+    share a band of their fingerprints are compared exactly, and links make
+    classes. Texts without words are only like equal ones. Rows without an id
+    take part but lend none, so a class of such rows alone has a null class_id.
+    """
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("node"), text.alias("text"))
+    signed = stored(rows.mapInArrow(_bands, "id long, node long, keys array<long>"), "fingerprint-bands")
+    ids = signed.groupBy("node").agg(F.min("id").alias("id"))
+    groups = shared_key_groups(signed.select("node", F.explode("keys").alias("key")))
+    texts = rows.select("node", "text").join(groups.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    classes = connected_components(alike_links(texts, groups, _word_shingles, percent))
+    named = ids.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = named.groupBy("component").agg(F.min("id").alias("class_id"))
+    return named.join(least, "component").select(F.col("node").alias("text_hash"), "class_id")

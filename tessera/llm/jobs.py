@@ -62,20 +62,25 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of its edited text, whose last quarter comes from the next document."""
-    both = fingerprints.with_next_document(table(spark, data_dir, "documents"))
+    """Fingerprints of every document and of its edited text, whose last quarter comes from the next document.
+
+    ``class_id`` is the least doc_id among the document's near duplicates, itself included.
+    """
+    docs = table(spark, data_dir, "documents")
+    both, classes = fingerprints.with_next_document(docs), fingerprints.near_duplicates(docs)
     edited = both.withColumn("n_chars", F.length("text").cast("long")).withColumn(
         "edited", F.expr("concat(left(text, n_chars - n_chars div 4), left(next_text, n_chars div 4))")
     )
-    return (
-        edited.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next_fingerprint", fingerprints.fingerprint_column("edited").alias("edited_fingerprint"))
+    marked = (
+        edited.select("id", "n_chars", F.xxhash64("text").alias("text_hash"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next_fingerprint", fingerprints.fingerprint_column("edited").alias("edited_fingerprint"))
         .select(
-            F.col("id").alias("doc_id"), "n_chars", "edited_sha256",
+            F.col("id").alias("doc_id"), "text_hash", "n_chars", "edited_sha256",
             F.lower(F.hex("fingerprint")).alias("fingerprint"), F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
             fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
             fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
         )
     )
+    return marked.join(classes, "text_hash").drop("text_hash")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tessera.llm.alike import alike_links, shared_key_groups
 from tessera.llm.components import connected_components
-from tessera.llm.similarity_join import link_sets
 from tessera.llm.storage import stored
 from tessera.llm.words import mix
 
 _NO_ID = -(1 << 63)
-#: Lines and characters in a block of a group's comparisons; so many characters are also signed at a time.
-_BLOCK, _WINDOW = 512, 1 << 20
+#: Characters signed at a time.
+_WINDOW = 1 << 20
 #: Characters of a shingle of the signature, a power of two, and of one that similarity counts.
 _SIGNED, _COMPARED = 8, 5
 #: Minima in a key.
@@ -105,63 +105,6 @@ def _shingles(text: str) -> np.ndarray:
     return np.unique(mix(hashes))
 
 
-def _linked(texts: list[str], percent: int, side: np.ndarray | None) -> np.ndarray:
-    """The component of each text, as the position of its first member; with ``side``, only texts of different sides are compared."""
-    held = [_shingles(x) for x in texts]
-    sizes = np.array([len(x) for x in held])
-    _, place, often = np.unique(np.concatenate(held), return_inverse=True, return_counts=True)
-    rank = np.empty(len(often), np.int64)
-    rank[np.argsort(often, kind="stable")] = np.arange(len(often))
-    alone = np.count_nonzero(often == 1)
-    ranks = [np.sort(x) for x in np.split(rank[place], np.cumsum(sizes)[:-1])]
-    shared = [x[np.searchsorted(x, alone) :] for x in ranks]
-    return link_sets(sizes, shared, percent, side) if alone < len(often) else np.arange(len(texts))
-
-
-def _compare(percent: int):
-    """Links within each group, and between the blocks ``left`` and ``right`` of a large one; rows come sorted by these."""
-
-    def links(group: pa.Table) -> pa.RecordBatch:
-        line, block = group.column("line").to_numpy(), group.column("block").to_numpy()
-        apart = group.column("left")[0] != group.column("right")[0]
-        first = _linked(group.column("text").to_pylist(), percent, block if apart else None)
-        more = first != np.arange(len(first))
-        return pa.RecordBatch.from_arrays([pa.array(line[more]), pa.array(line[first[more]])], names=["line", "other"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begun = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([begun, rows]) if begun else rows
-            named = np.stack([rows.column(x).to_numpy() for x in ("group", "left", "right")])
-            cuts = [0, *(np.flatnonzero((named[:, 1:] != named[:, :-1]).any(axis=0)) + 1).tolist()]
-            for a, b in zip(cuts, cuts[1:]):
-                yield links(rows.slice(a, b - a))
-            begun = rows.slice(cuts[-1])
-        if begun:
-            yield links(begun)
-
-    return compare
-
-
-def _links(texts: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """(line, other) that join all alike lines of each group; ``groups`` has (node, component), ``texts`` (line, text).
-
-    A group is dealt into blocks of bounded size, and each pair of blocks is
-    compared by itself, so one with many lines is spread over many tasks.
-    """
-    held = texts.join(groups, texts.line == groups.node).select(F.col("component").alias("group"), "line", "text")
-    size = F.greatest(F.count("*") / _BLOCK, F.sum(F.length("text")) / _WINDOW)
-    blocks = held.groupBy("group").agg(F.ceil(size).alias("blocks"), F.count("*").alias("n")).where("n > 1")
-    pairs = F.expr("transform(sequence(0, blocks - 1), other -> struct(least(block, other) AS left, greatest(block, other) AS right))")
-    dealt = held.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("line"), "blocks")).withColumn("pair", F.explode(pairs))
-    sorted_rows = (
-        dealt.select("group", "pair.left", "pair.right", "block", "line", "text")
-        .repartition("group", "left", "right").sortWithinPartitions("group", "left", "right")
-    )
-    return sorted_rows.mapInArrow(_compare(percent), "line long, other long")
-
-
 def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: ``id_column`` (long), n_lines and ``repeated``, the (at, line hash) of lines to drop.
 
@@ -178,9 +121,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_colum
     places = documents.select("id", F.posexplode("lines").alias("at", "line")).where("line IS NOT NULL")
 
     # Lines that a chain of shared keys connects are compared with each other, and with no others.
-    keys = signed.where("line IS NOT NULL").select("line", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low < high").select("key", "low")
-    groups = connected_components(keys.join(shared, "key").where("line <> low").select("line", "low"))
+    groups = shared_key_groups(signed.where("line IS NOT NULL").select("line", F.explode("keys").alias("key")))
 
     wanted = places.join(groups, places.line == groups.node).groupBy("line").agg(F.min(F.struct("id", "at")).alias("first"))
     per_document = wanted.groupBy("first.id").agg(F.collect_list(F.struct("line", "first.at")).alias("wanted"))
@@ -188,7 +129,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, bands: int = 14, id_colum
         rows.join(per_document, "id").select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
         .select("w.line", F.get("lines", F.col("w.at")).alias("text")).where(F.xxhash64("text") == F.col("line")).dropDuplicates(["line"])
     )
-    components = connected_components(_links(stored(texts, "candidate-lines"), groups, percent))
+    components = connected_components(alike_links(stored(texts.withColumnRenamed("line", "node"), "candidate-lines"), groups, _shingles, percent))
 
     grouped = places.join(components, places.line == components.node, "left").select("id", "at", "line", F.coalesce("component", "line").alias("group"))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
