@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.temporal import period_start
 from tessera.operators.changes import row_changes
 from tessera.operators.integrity import audit_reference
 from tessera.plans.common import table, venue_from_code
@@ -74,3 +75,51 @@ SELECT bill_id, exported_at, old_exported_at AS previous_exported_at,
        old_total_bill AS total_before, total_bill AS total_after, old_tip AS tip_before, tip AS tip_after
 FROM p WHERE old_exported_at IS NOT NULL
 """
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue as it was known at the end of that month and of every later one.
+
+    An export adds its amounts to the month its check was opened in, and takes
+    them back when a later month's export replaces it. These changes are summed per
+    pair of months first, so the running totals are made over a small table.
+    """
+    bills = table(spark, data_dir, "bills")
+    latest = period_start(F.lit(bills.agg(F.max("exported_at")).first()[0]), "month")
+    exports = bills.repartition("bill_id").dropDuplicates(["bill_id", "exported_at"])
+    month, exported = period_start("opened_at", "month"), period_start("exported_at", "month")
+    replaced = F.lead(exported).over(Window.partitionBy("bill_id").orderBy("exported_at"))
+    money = [F.coalesce(F.nanvl(c, F.lit(None)), F.lit(0.0)).alias(c) for c in ("total_bill", "tip")]
+    states = exports.select(month.alias("month"), exported.alias("from"), replaced.alias("until"), *money)
+    turn = F.explode(F.array(F.struct(F.col("from").alias("at"), F.lit(1).alias("sign")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("sign"))))
+    changes = (
+        states.select("month", "total_bill", "tip", turn.alias("turn")).where("turn.at IS NOT NULL")
+        .groupBy("month", F.greatest("month", "turn.at").alias("known_by"))
+        .agg(F.sum("turn.sign").alias("bills"), *(F.sum(F.col(c) * F.col("turn.sign")).alias(c) for c in ("total_bill", "tip")))
+    )
+    months = changes.select("month").distinct().where(F.col("month") <= latest)
+    grid = months.select("month", F.explode(F.sequence("month", latest, F.expr("INTERVAL 1 MONTH"))).alias("known_by"))
+    so_far = Window.partitionBy("month").orderBy("known_by")
+
+    def total(column: str) -> Column:
+        return F.round(F.coalesce(F.sum(column).over(so_far), F.lit(0.0)), 2) + F.lit(0.0)
+
+    known = grid.join(changes, ["month", "known_by"], "left").select(
+        "month", "known_by", F.coalesce(F.sum("bills").over(so_far), F.lit(0)).alias("n_bills"), total("total_bill").alias("revenue"), total("tip").alias("tips")
+    )
+    since = [F.round(F.col(c) - F.lag(c).over(so_far), 2).alias(f"{c}_change") for c in ("revenue", "tips")]
+    return known.select("*", *since)
+
+
+_KNOWN = "round(coalesce(sum({0}) FILTER (WHERE NOT isnan({0})), 0), 2)"
+REVENUE_RESTATEMENT_SQL = f"""
+WITH m AS (SELECT DISTINCT CAST(date_trunc('month', opened_at) AS DATE) AS month FROM bills),
+g AS (SELECT month, CAST(unnest(generate_series(month, (SELECT date_trunc('month', max(exported_at)) FROM bills), INTERVAL 1 MONTH)) AS DATE) AS known_by FROM m),
+k AS (SELECT DISTINCT known_by FROM g),
+s AS (SELECT DISTINCT ON (known_by, bill_id) known_by, opened_at, total_bill, tip
+      FROM k JOIN bills ON exported_at < known_by + INTERVAL 1 MONTH ORDER BY known_by, bill_id, exported_at DESC),
+t AS (SELECT month, g.known_by, count(opened_at) AS n_bills, {_KNOWN.format('total_bill')} AS revenue, {_KNOWN.format('tip')} AS tips
+      FROM g LEFT JOIN s ON s.known_by = g.known_by AND date_trunc('month', opened_at) = month GROUP BY ALL)
+SELECT *, round(revenue - lag(revenue) OVER w, 2) AS revenue_change, round(tips - lag(tips) OVER w, 2) AS tips_change
+FROM t WINDOW w AS (PARTITION BY month ORDER BY known_by)
+"""

@@ -94,13 +94,13 @@ def delivery_dates_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.withColumn("delivered_at", parse_timestamp(F.col("delivered_text"), DELIVERY_DATE_FORMATS))
 
 
-def _dates_sql(col: str) -> str:
+def delivery_dates_sql(col: str) -> str:
     t = _strip_sql(col)
     return "coalesce(" + ", ".join(f"try_strptime({t}, '{f}')" for f in _DATE_FORMATS_SQL) + ")"
 
 
 DELIVERY_DATES_PARSE_SQL = f"""
-SELECT source_file, line_no, delivered_text, CAST({_dates_sql('delivered_text')} AS TIMESTAMP) AS delivered_at
+SELECT source_file, line_no, delivered_text, CAST({delivery_dates_sql('delivered_text')} AS TIMESTAMP) AS delivered_at
 FROM {_DISTINCT_SQL}
 """
 
@@ -137,7 +137,7 @@ FROM p
 """
 
 
-def _venue_sql(col: str) -> str:
+def delivery_venue_sql(col: str) -> str:
     t = f"regexp_replace({_strip_sql(col)}, '^V', '')"
     return f"CASE WHEN regexp_full_match({t}, '[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
 
@@ -154,7 +154,7 @@ def deliveries_venue_named(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELIVERIES_VENUE_NAMED_SQL = f"""
 SELECT d.source_file, d.line_no, d.venue_code, v.venue_id, v.venue_name
-FROM deliveries d JOIN venues v ON ({_venue_sql('d.venue_code')}) = v.venue_id
+FROM deliveries d JOIN venues v ON ({delivery_venue_sql('d.venue_code')}) = v.venue_id
 """
 
 
@@ -175,7 +175,7 @@ def revenue_minus_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 REVENUE_MINUS_COST_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
 r AS (SELECT venue_id, {total_sql(nan_null_sql('total_bill'))} AS revenue FROM current_checks GROUP BY 1),
-d AS (SELECT {_venue_sql('venue_code')} AS venue_id,
+d AS (SELECT {delivery_venue_sql('venue_code')} AS venue_id,
              ({_decimal_sql('qty_text')}) * ({_decimal_sql('unit_cost_text')}) AS line_cost FROM {_DISTINCT_SQL}),
 c AS (SELECT venue_id, {total_sql('line_cost')} AS cost FROM d
       WHERE venue_id IS NOT NULL AND line_cost IS NOT NULL GROUP BY 1)
@@ -306,11 +306,11 @@ def _typed_schema() -> StructType:
 INGEST_DELIVERIES_SQL = f"""
 WITH d AS {_DISTINCT_SQL},
 p AS (SELECT source_file, line_no, {_strip_sql('delivery_ref')} AS delivery_ref,
-             {_venue_sql('venue_code')} AS venue_id, lower({_strip_sql('supplier')}) AS supplier,
+             {delivery_venue_sql('venue_code')} AS venue_id, lower({_strip_sql('supplier')}) AS supplier,
              CASE WHEN regexp_full_match({_strip_sql('qty_text')}, '[+-]?[0-9]+(\\.0)?')
                   THEN TRY_CAST(regexp_replace({_strip_sql('qty_text')}, '\\.0$', '') AS BIGINT) END AS qty,
              {_decimal_sql('unit_cost_text')} AS unit_cost,
-             CAST({_dates_sql('delivered_text')} AS TIMESTAMP) AS delivered_at FROM d)
+             CAST({delivery_dates_sql('delivered_text')} AS TIMESTAMP) AS delivered_at FROM d)
 SELECT p.source_file, p.line_no, p.delivery_ref, p.venue_id, p.supplier, p.qty, p.unit_cost, p.delivered_at,
        CAST(date_trunc('month', p.delivered_at) AS DATE) AS delivery_month
 FROM p JOIN venues v ON p.venue_id = v.venue_id
@@ -337,11 +337,11 @@ def supplier_quarantine_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUPPLIER_QUARANTINE_SHARE_SQL = f"""
 WITH d AS {_DISTINCT_SQL},
-p AS (SELECT lower({_strip_sql('supplier')}) AS supplier, {_venue_sql('venue_code')} AS venue_id,
+p AS (SELECT lower({_strip_sql('supplier')}) AS supplier, {delivery_venue_sql('venue_code')} AS venue_id,
              CASE WHEN regexp_full_match({_strip_sql('qty_text')}, '[+-]?[0-9]+(\\.0)?')
                   THEN TRY_CAST(regexp_replace({_strip_sql('qty_text')}, '\\.0$', '') AS BIGINT) END AS qty,
              {_decimal_sql('unit_cost_text')} AS unit_cost,
-             {_dates_sql('delivered_text')} AS delivered_at FROM d),
+             {delivery_dates_sql('delivered_text')} AS delivered_at FROM d),
 f AS (SELECT p.supplier, v.venue_id IS NOT NULL AND p.qty > 0 AND p.unit_cost >= 0
                         AND p.delivered_at IS NOT NULL AS ok
       FROM p LEFT JOIN venues v ON p.venue_id = v.venue_id)
@@ -374,7 +374,7 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DELIVERY_LEAD_TIMES_SQL = f"""
 WITH d AS (SELECT lower({_strip_sql('supplier')}) AS supplier,
-                  (epoch_us(CAST({_dates_sql('delivered_text')} AS TIMESTAMP))
+                  (epoch_us(CAST({delivery_dates_sql('delivered_text')} AS TIMESTAMP))
                    - logged_epoch_s * 1000000) / 3600000000.0 AS lead_hours
            FROM {_DISTINCT_SQL})
 SELECT supplier, count(*) AS n_rows, avg(lead_hours) AS mean_lead_hours, min(lead_hours) AS min_lead_hours,
@@ -405,7 +405,7 @@ def supplier_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUPPLIER_PRICE_TREND_SQL = f"""
 WITH d AS (SELECT lower({_strip_sql('supplier')}) AS supplier,
-                  CAST(date_trunc('month', CAST({_dates_sql('delivered_text')} AS TIMESTAMP)) AS DATE) AS month,
+                  CAST(date_trunc('month', CAST({delivery_dates_sql('delivered_text')} AS TIMESTAMP)) AS DATE) AS month,
                   {_decimal_sql('unit_cost_text')} AS unit_cost
            FROM {_DISTINCT_SQL})
 SELECT supplier, month, count(*) AS n_rows, median(unit_cost) AS median_unit_cost, avg(unit_cost) AS mean_unit_cost
@@ -440,8 +440,8 @@ def venue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VENUE_LEDGER_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
-costs AS (SELECT {_venue_sql('venue_code')} AS venue_id, lower({_strip_sql('supplier')}) AS supplier,
-                 CAST({_dates_sql('delivered_text')} AS TIMESTAMP) AS "at",
+costs AS (SELECT {delivery_venue_sql('venue_code')} AS venue_id, lower({_strip_sql('supplier')}) AS supplier,
+                 CAST({delivery_dates_sql('delivered_text')} AS TIMESTAMP) AS "at",
                  -({_decimal_sql('qty_text')}) * ({_decimal_sql('unit_cost_text')}) AS amount,
                  'D' || source_file || ':' || line_no AS entry FROM {_DISTINCT_SQL}),
 ledger AS (
@@ -491,7 +491,7 @@ def venue_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 _QTY = _strip_sql("qty_text")
 VENUE_STOCK_COVER_SQL = f"""
 WITH {CURRENT_CHECKS_CTE},
-parsed AS (SELECT {_venue_sql('venue_code')} AS venue_id, CAST(date_trunc('week', {_dates_sql('delivered_text')}) AS DATE) AS week_start,
+parsed AS (SELECT {delivery_venue_sql('venue_code')} AS venue_id, CAST(date_trunc('week', {delivery_dates_sql('delivered_text')}) AS DATE) AS week_start,
              CASE WHEN regexp_full_match({_QTY}, '[0-9]+([.]0)?') THEN CAST(TRY_CAST({_QTY} AS DOUBLE) AS BIGINT) END AS qty FROM {_DISTINCT_SQL}),
 delivered AS (SELECT venue_id, week_start, sum(qty) AS qty FROM parsed
               WHERE venue_id IS NOT NULL AND week_start IS NOT NULL AND qty IS NOT NULL GROUP BY 1, 2),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import audits, deliveries, menu, periods
+from tessera.plans import audits, cold_chain, deliveries, menu, periods
 from tests.compare import assert_same_rows, duckdb_result
 
 PAIRS = {
@@ -14,6 +14,8 @@ PAIRS = {
     "venue_stock_cover": (deliveries.venue_stock_cover, deliveries.VENUE_STOCK_COVER_SQL),
     "key_integrity_audit": (audits.key_integrity_audit, audits.KEY_INTEGRITY_AUDIT_SQL),
     "bill_correction_log": (audits.bill_correction_log, audits.BILL_CORRECTION_LOG_SQL),
+    "revenue_restatement": (audits.revenue_restatement, audits.REVENUE_RESTATEMENT_SQL),
+    "warm_fridge_recall": (cold_chain.warm_fridge_recall, cold_chain.WARM_FRIDGE_RECALL_SQL),
     "price_band_sales": (menu.price_band_sales, menu.PRICE_BAND_SALES_SQL),
     "dish_pair_affinity": (menu.dish_pair_affinity, menu.DISH_PAIR_AFFINITY_SQL),
 }
