@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans import checks, storage, trends, venues
 from tessera.operators.labels import row_position
-from tessera.plans.common import current_checks, table
+from tessera.plans.common import current_checks, distinct_lines, table
 from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.schemas import schema_of
 from tessera.sources.deltas import append_batch, compact, pending_batches, read_merged
@@ -329,3 +329,10 @@ def test_money_totals_do_not_depend_on_partitions(spark, sf001):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
         assert got == pytest.approx({int(k): float(v) for k, v in expected.items()}, rel=1e-12)
+
+
+def test_more_order_lines_get_more_tasks(spark):
+    lines = spark.range(3000).selectExpr("id div 3 AS bill_id", "CAST(id % 3 AS INT) AS line_no", "id AS qty")
+    once = distinct_lines(lines.union(lines), task_rows=250)
+    assert once.rdd.getNumPartitions() == 24
+    assert sorted(r.qty for r in once.collect()) == list(range(3000))
