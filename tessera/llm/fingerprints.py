@@ -7,6 +7,7 @@ in two fingerprints estimates the Jaccard similarity of the shingle sets.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ _BAND = 6
 _BLANKS = " \t\n\v\f\r"
 #: Ids drawn for each range of ids, to find where it begins.
 _SAMPLED = 40
+#: Bits of the filter that says which text hashes may be in a group.
+_FILTER_BITS = 1 << 26
 _RANDOM = np.random.default_rng(20240229)
 _FACTOR = _RANDOM.integers(0, 1 << 31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _RANDOM.integers(0, 1 << 32, HASHES, np.uint32)
@@ -59,13 +62,24 @@ def likeness(left: str, right: str) -> Column:
     return share(left, right)
 
 
+def _unpacked(column: str) -> Column:
+    """Texts of a column of compressed ones."""
+
+    @F.arrow_udf("string")
+    def unpack(packed: pa.Array) -> pa.Array:
+        return pa.array((zlib.decompress(x.as_py()) for x in packed), pa.string())
+
+    return unpack(column)
+
+
 def with_next_document(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document beside the next one by ascending id; the first follows the last.
 
     Returns id, text, fingerprint, next_text and next_fingerprint. Null texts
     count as empty, null ids come first. Ids are cut into ranges at ids that
     occur, so the document that begins a range is known and is also sent to
-    the range before it: no task needs more than its own range.
+    the range before it: no task needs more than its own range. Texts travel
+    compressed, as they are nearly all that is shuffled.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     lowest = -(1 << 63)
@@ -83,26 +97,28 @@ def with_next_document(docs: DataFrame, id_column: str = "doc_id", text_column:
                 place = np.searchsorted(begins, key, "right") - 1
                 again = np.flatnonzero(begins[place] == key)
                 prints = pa.array([fingerprint(text) for text in part.column("text").to_pylist()], pa.binary())
-                here = pa.RecordBatch.from_arrays([*part.columns, prints], names=["id", "text", "print"])
+                packed = pa.array([zlib.compress(text.encode(), 1) for text in part.column("text").to_pylist()], pa.binary())
+                here = pa.RecordBatch.from_arrays([part.column("id"), packed, prints], names=["id", "text", "print"])
                 for rows, to, ahead in ((np.arange(len(key)), place, False), (again, (place[again] - 1) % len(begins), True)):
                     both = here.take(pa.array(rows))
                     yield pa.RecordBatch.from_arrays([*both.columns, pa.array(to), pa.array(np.full(len(rows), ahead))], names=["id", "text", "print", "range", "ahead"])
 
-    schema = "id long, text string, print binary, range long, ahead boolean"
+    schema = "id long, text binary, print binary, range long, ahead boolean"
     order = "OVER (PARTITION BY range ORDER BY ahead, id, print)"
     return (
         rows.mapInArrow(deal, schema)
         .select("id", "text", "ahead", F.col("print").alias("fingerprint"), F.expr(f"lead(text) {order}").alias("next_text"), F.expr(f"lead(print) {order}").alias("next_fingerprint"))
-        .where("NOT ahead").drop("ahead")
+        .where("NOT ahead")
+        .select("id", _unpacked("text").alias("text"), "fingerprint", _unpacked("next_text").alias("next_text"), "next_fingerprint")
     )
 
 
 def fingerprint_column(text_column: str) -> Column:
     """The binary fingerprint of a text column."""
 
-    @F.pandas_udf(T.BinaryType())
-    def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(text) for text in texts], dtype=object)
+    @F.arrow_udf(T.BinaryType())
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(text.as_py()) for text in texts), pa.binary())
 
     return prints(text_column)
 
@@ -126,6 +142,19 @@ def _word_shingles(text: str) -> np.ndarray:
     return np.unique(shingle_hashes(word_hashes(text.encode()), 5))
 
 
+def _possible_members(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``node`` is not in ``groups``, found where they are read.
+
+    Every executor gets a bitmap of a fixed size, so long texts that are in no group needn't be shuffled to leave them out.
+    """
+    slot = F.pmod("node", F.lit(_FILTER_BITS))
+    number, place = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    maps = groups.groupBy(number.alias("__number")).agg(F.bitmap_construct_agg(place).alias("__bits"))
+    held = F.conv(F.hex(F.substring("__bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = rows.withColumn("__number", number).join(F.broadcast(maps), "__number")
+    return known.where(F.getbit(held, (place % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per distinct text: text_hash (Spark's xxhash64, of an empty text for null) and class_id, the least id of its class.
 
@@ -140,7 +169,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     signed = stored(rows.mapInArrow(_bands, "id long, node long, keys array<long>"), "fingerprint-bands")
     ids = signed.groupBy("node").agg(F.min("id").alias("id"))
     groups = shared_key_groups(signed.select("node", F.explode("keys").alias("key")))
-    texts = rows.select("node", "text").join(groups.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    texts = _possible_members(rows.select("node", "text"), groups).dropDuplicates(["node"])
     classes = connected_components(alike_links(texts, groups, _word_shingles, percent))
     named = ids.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("id").alias("class_id"))

@@ -74,13 +74,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = (
         edited.select("id", "n_chars", F.xxhash64("text").alias("text_hash"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "next_fingerprint", fingerprints.fingerprint_column("edited").alias("edited_fingerprint"))
         .select(
-            F.col("id").alias("doc_id"), "text_hash", "n_chars", "edited_sha256",
-            F.lower(F.hex("fingerprint")).alias("fingerprint"), F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"),
+            F.col("id").alias("doc_id"), "text_hash", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
             fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
             fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
         )
     )
-    return marked.join(classes, "text_hash").drop("text_hash")
+    in_hex = {name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")}
+    return marked.join(classes, "text_hash").drop("text_hash").withColumns(in_hex)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
