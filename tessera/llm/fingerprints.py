@@ -11,13 +11,13 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.alike import alike_links, shared_key_groups
+from tessera.llm.batches import use_short_batches
 from tessera.llm.components import connected_components
 from tessera.llm.storage import stored
 from tessera.llm.words import mix, shingle_hashes, word_hashes
@@ -53,13 +53,9 @@ def fingerprint(text: str | None, words: int = 5) -> bytes:
 
 def likeness(left: str, right: str) -> Column:
     """Share of equal values in two binary fingerprint columns, 0 to 1."""
-
-    @F.pandas_udf("double")
-    def share(a: pd.Series, b: pd.Series) -> pd.Series:
-        pairs = zip(a, b)
-        return pd.Series([float((np.frombuffer(x, "<u2") == np.frombuffer(y, "<u2")).mean()) for x, y in pairs], dtype="float64")
-
-    return share(left, right)
+    value = lambda column, i: F.substring(column, 2 * i + 1, F.lit(2))
+    places = F.sequence(F.lit(0), F.lit(HASHES - 1))
+    return F.size(F.filter(places, lambda i: value(left, i) == value(right, i))) / HASHES
 
 
 def _unpacked(column: str) -> Column:
@@ -81,6 +77,7 @@ def with_next_document(docs: DataFrame, id_column: str = "doc_id", text_column:
     the range before it: no task needs more than its own range. Texts travel
     compressed, as they are nearly all that is shuffled.
     """
+    use_short_batches(docs.sparkSession)
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     lowest = -(1 << 63)
     ids = rows.select(F.coalesce("id", F.lit(lowest)).alias("id"))
@@ -164,6 +161,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_column: str = "doc_id
     classes. Texts without words are only like equal ones. Rows without an id
     take part but lend none, so a class of such rows alone has a null class_id.
     """
+    use_short_batches(docs.sparkSession)
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("node"), text.alias("text"))
     signed = stored(rows.mapInArrow(_bands, "id long, node long, keys array<long>"), "fingerprint-bands")
